@@ -19,6 +19,7 @@ ASCII_DIGIT = "[0-9]"
 # Java's \s without UNICODE_CHARACTER_CLASS: space, \t, \n, \x0B, \f, \r.
 WHITESPACE = r"\s"
 TRAILING_WHITESPACE = r"\s+\z"
+NON_WHITESPACE = r"\S"
 
 
 def _col(c) -> Column:
@@ -51,7 +52,7 @@ def tokenize(text) -> Column:
     stripped = F.regexp_replace(F.lower(t), TRAILING_WHITESPACE, "")
     return (
         F.when(t == "", F.array(F.lit("")))
-        .when(stripped == "", F.array().cast("array<string>"))
+        .when(~t.rlike(NON_WHITESPACE), F.array().cast("array<string>"))
         .otherwise(F.split(stripped, WHITESPACE, -1))
     )
 
@@ -83,3 +84,22 @@ def remove_stop_words(tokens, stop_words=None) -> Column:
 def sentiment_tokens(words) -> Column:
     """Non-empty tokens longer than one character, the input of sentiment scoring."""
     return F.filter(_col(words), lambda w: F.length(w) > 1)
+
+
+def shifted(tokens, distance: int) -> Column:
+    """Array whose element i is ``tokens[i - distance]`` (null for the first ``distance``)."""
+    arr = _col(tokens)
+    n = F.size(arr)
+    pad = F.array_repeat(F.lit(None).cast("string"), F.least(F.lit(distance), n))
+    return F.concat(pad, F.slice(arr, 1, F.greatest(n - distance, F.lit(0))))
+
+
+def with_previous(tokens, depth: int, word: str = "word") -> Column:
+    """Array of structs ``(word, p1 .. p<depth>)``: each token with the tokens before it.
+
+    Built from shifted copies zipped together, so every element reads its
+    neighbours without a per-element lookup into the array.
+    """
+    arr = _col(tokens)
+    parts = [arr.alias(word)] + [shifted(arr, d).alias(f"p{d}") for d in range(1, depth + 1)]
+    return F.arrays_zip(*parts)

@@ -7,7 +7,7 @@ bound, otherwise the join is left to Spark as a shuffle join.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +29,9 @@ def sized_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> Data
     return F.broadcast(df) if n <= row_limit else df
 
 
+_LOADED: dict = {}
+
+
 @dataclass(frozen=True)
 class Lexicons:
     """Tag lexicon ``(word, tag)``, valences ``(word, valence)``,
@@ -38,10 +41,19 @@ class Lexicons:
     valence: DataFrame
     boosters: DataFrame
     negators: DataFrame
+    _modifiers: list = field(default_factory=list, compare=False, repr=False)
 
     @classmethod
     def from_tables(cls, spark: SparkSession, root: str,
                     row_limit: int = BROADCAST_ROW_LIMIT) -> "Lexicons":
+        """The four word lists of a tables folder, size-checked once per session."""
+        memo = (spark.sparkContext.applicationId, root, row_limit)
+        if memo not in _LOADED:
+            _LOADED[memo] = cls._load(spark, root, row_limit)
+        return _LOADED[memo]
+
+    @classmethod
+    def _load(cls, spark: SparkSession, root: str, row_limit: int) -> "Lexicons":
         def load(name, cols):
             return sized_broadcast(read_table(spark, root, name).select(*cols), row_limit)
 
@@ -61,6 +73,8 @@ class Lexicons:
             "word", F.col("delta").cast("decimal(6,3)").alias("delta"), F.lit(False).alias("negates"))
         n = self.negators.select(
             "word", F.lit(None).cast("decimal(6,3)").alias("delta"), F.lit(True).alias("negates"))
-        merged = (b.unionByName(n).groupBy("word")
-                   .agg(F.max("delta").alias("delta"), F.max("negates").alias("negates")))
-        return sized_broadcast(merged, row_limit)
+        if not self._modifiers:
+            merged = (b.unionByName(n).groupBy("word")
+                       .agg(F.max("delta").alias("delta"), F.max("negates").alias("negates")))
+            self._modifiers.append(sized_broadcast(merged, row_limit))
+        return self._modifiers[0]

@@ -29,7 +29,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from upvote.functions.text import sentiment_tokens
+from upvote.functions.text import sentiment_tokens, with_previous
 from upvote.operators.lexicons import Lexicons
 
 # Rule constants of the method, as published.
@@ -50,20 +50,13 @@ def _keys(key) -> list[str]:
 def _valenced_tokens(df: DataFrame, keys: list[str], lexicons: Lexicons,
                      words: str) -> DataFrame:
     toks = sentiment_tokens(words)
-    staged = df.select(
-        *keys,
-        toks.alias("_t"),
-    ).select(
+    staged = df.select(*keys, toks.alias("_t")).select(
         *keys,
         (F.array_position("_t", BUT_WORD) - 1).alias("but_at"),
-        F.transform("_t", lambda w, i: F.struct(
-            i.alias("i"), w.alias("w"),
-            F.get(F.col("_t"), i - 1).alias("p1"),
-            F.get(F.col("_t"), i - 2).alias("p2"),
-            F.get(F.col("_t"), i - 3).alias("p3"),
-        )).alias("_z"),
+        with_previous("_t", 3, "w").alias("_z"),
     )
-    tokens = staged.select(*keys, "but_at", F.inline("_z"))
+    tokens = (staged.select(*keys, "but_at", F.posexplode("_z").alias("i", "_e"))
+                    .select(*keys, "but_at", "i", "_e.w", "_e.p1", "_e.p2", "_e.p3"))
     val = lexicons.valence.select(
         F.col("word").alias("w"), F.col("valence").cast("decimal(6,3)").alias("v0"))
     hits = tokens.join(val, "w", "inner").filter(F.col("v0") != 0)

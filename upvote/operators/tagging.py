@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from upvote.functions.text import with_previous
+
 # Suffix rules for words missing from the lexicon, checked in this order.
 SUFFIX_TAGS = (("ly", "RB"), ("ing", "VBG"), ("ed", "VBD"), ("ble", "JJ"))
 DEFAULT_TAG = "NN"
@@ -37,12 +39,9 @@ def _keys(key) -> list[str]:
 def explode_tokens(df: DataFrame, key, words: str = "words") -> DataFrame:
     """One row per token: ``key..., pos, word, prev`` (``prev`` null at position 0)."""
     keys = _keys(key)
-    with_prev = F.transform(
-        F.col(words),
-        lambda w, i: F.struct(
-            i.alias("pos"), w.alias("word"), F.get(F.col(words), i - 1).alias("prev")),
-    )
-    return df.select(*keys, F.inline(with_prev))
+    zipped = with_previous(words, 1)
+    return (df.select(*keys, F.posexplode(zipped).alias("pos", "_z"))
+              .select(*keys, "pos", F.col("_z.word").alias("word"), F.col("_z.p1").alias("prev")))
 
 
 def tag_tokens(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:

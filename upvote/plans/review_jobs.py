@@ -10,6 +10,7 @@ from upvote.operators import evaluation as ev
 from upvote.operators import ranking
 from upvote.operators import reviews as rv
 from upvote.operators.quality import review_rule_violations
+from upvote.plans import sql as _sql
 from upvote.plans.context import ReviewData
 from upvote.sources.tables import DATASETS, REVIEW_COLUMNS
 
@@ -139,3 +140,80 @@ def approx_distinct_reviewers(spark: SparkSession, root: str) -> DataFrame:
 
     return approx_distinct(ReviewData(spark, root).reviews(), "business_id", "user_id",
                            out="est_users")
+
+
+# SQL statements (DuckDB) of what these jobs return, for tests.
+PROJECT_REVIEWS_SQL = ("SELECT review_id, business_id, user_id, text AS review_text, useful AS label "
+                       "FROM reviews")
+LIMIT_ROWS_SQL = (f"SELECT {_sql.REVIEW_COLUMNS} FROM reviews ORDER BY review_id NULLS FIRST, "
+                  "user_id NULLS FIRST, business_id NULLS FIRST, stars NULLS FIRST, useful NULLS FIRST, "
+                  "funny NULLS FIRST, cool NULLS FIRST, text NULLS FIRST, date NULLS FIRST LIMIT 1000")
+TRAIN_TEST_SPLIT_SQL = (f"SELECT review_id, {_sql.BUCKET}::INT AS bucket, "
+                        f"CASE WHEN {_sql.IS_TRAIN} THEN 'train' ELSE 'test' END AS split FROM reviews")
+DISTINCT_REVIEWS_SQL = f"SELECT * FROM {_sql.CURRENT_REVIEWS}"
+MEAN_BASELINE_SQL = f"""
+WITH k AS {_sql.LABELLED_REVIEWS}
+SELECT review_id, label, (SELECT avg(label) FROM k WHERE {_sql.IS_TRAIN}) AS baseline_prediction
+FROM k WHERE NOT {_sql.IS_TRAIN}"""
+BASELINE_ERROR_SQL = f"""
+WITH k AS {_sql.LABELLED_REVIEWS},
+m AS (SELECT count(*) AS n_train, avg(label) AS baseline FROM k WHERE {_sql.IS_TRAIN})
+SELECT m.n_train, count(*) AS n_test, m.baseline, sqrt(avg((label - m.baseline) ^ 2)) AS rmse
+FROM k, m WHERE NOT {_sql.IS_TRAIN} GROUP BY m.n_train, m.baseline"""
+REGRESSION_METRICS_SQL = """
+WITH r AS (SELECT useful::DOUBLE AS y, stars::DOUBLE AS p FROM reviews
+           WHERE useful IS NOT NULL AND stars IS NOT NULL),
+s AS (SELECT avg((y - p) ^ 2) AS mse, avg(abs(y - p)) AS mae, avg(y) AS my,
+             sum((y - (SELECT avg(y) FROM r)) ^ 2) AS sst, sum((y - p) ^ 2) AS sse,
+             avg((p - (SELECT avg(y) FROM r)) ^ 2) AS var FROM r)
+SELECT 'rmse' AS metric, sqrt(mse) AS value FROM s
+UNION ALL SELECT 'mse', mse FROM s
+UNION ALL SELECT 'mae', mae FROM s
+UNION ALL SELECT 'r2', CASE WHEN sst > 0 THEN 1 - sse / sst END FROM s
+UNION ALL SELECT 'var', var FROM s"""
+_LENGTH_SCORES = f"""(SELECT review_id, business_id, len({_sql.CLEAN_TOKENS})::DOUBLE AS prediction,
+    useful::DOUBLE AS label FROM {_sql.CURRENT_REVIEWS})"""
+TOP_REVIEWS_SQL = f"""
+SELECT review_id, business_id, prediction, label, rank FROM (
+  SELECT *, rank() OVER (PARTITION BY business_id ORDER BY prediction DESC NULLS LAST)::INT AS rank
+  FROM {_LENGTH_SCORES}) WHERE rank <= 2"""
+TOP_SCORES_SQL = f"""
+SELECT business_id, prediction, rank FROM (
+  SELECT *, rank() OVER (PARTITION BY business_id ORDER BY prediction DESC NULLS LAST)::INT AS rank
+  FROM {_LENGTH_SCORES}) WHERE rank <= 1"""
+VOTED_RECOMMENDATIONS_SQL = f"""
+SELECT review_id, business_id, prediction, label, rank FROM (
+  SELECT review_id, business_id, stars::DOUBLE AS prediction, label,
+         rank() OVER (PARTITION BY business_id ORDER BY stars DESC NULLS LAST)::INT AS rank
+  FROM {_sql.LABELLED_REVIEWS} WHERE NOT {_sql.IS_TRAIN})
+WHERE rank = 1 AND label > 0"""
+DATASET_ROW_COUNTS_SQL = """
+SELECT 'review' AS dataset, count(*) AS rows, count(DISTINCT review_id) AS keys FROM reviews
+UNION ALL SELECT 'business', count(*), count(DISTINCT business_id) FROM businesses
+UNION ALL SELECT 'user', count(*), count(DISTINCT user_id) FROM reviewers
+UNION ALL SELECT 'tip', count(*), NULL FROM tips
+UNION ALL SELECT 'checkin', count(*), count(DISTINCT business_id) FROM checkins"""
+VALIDATE_REVIEWS_SQL = """
+WITH r AS (SELECT *, rank() OVER (PARTITION BY review_id ORDER BY useful DESC NULLS LAST,
+                  cool DESC NULLS LAST, funny DESC NULLS LAST) AS vr FROM reviews),
+f AS (SELECT r.*, u.user_id IS NOT NULL AS ku, b.business_id IS NOT NULL AS kb
+      FROM r LEFT JOIN (SELECT DISTINCT user_id FROM reviewers) u ON r.user_id = u.user_id
+             LEFT JOIN (SELECT DISTINCT business_id FROM businesses) b
+                    ON r.business_id = b.business_id)
+SELECT review_id, 'null_label' AS rule FROM f WHERE useful IS NULL
+UNION ALL SELECT review_id, 'bad_stars' FROM f WHERE stars IS NULL OR stars NOT BETWEEN 1 AND 5
+UNION ALL SELECT review_id, 'negative_votes' FROM f
+  WHERE coalesce(useful, 0) < 0 OR coalesce(funny, 0) < 0 OR coalesce(cool, 0) < 0
+UNION ALL SELECT review_id, 'empty_text' FROM f
+  WHERE text IS NULL OR regexp_matches(text, '^[[:space:]]*$')
+UNION ALL SELECT review_id, 'unknown_user' FROM f WHERE NOT ku
+UNION ALL SELECT review_id, 'unknown_business' FROM f WHERE NOT kb
+UNION ALL SELECT review_id, 'superseded' FROM f WHERE vr > 1"""
+CAPPED_BUSINESSES_SQL = "SELECT * FROM businesses ORDER BY business_id LIMIT 1000"
+ROW_COUNTS_SQL = f"""
+WITH k AS {_sql.LABELLED_REVIEWS}
+SELECT 'input' AS stage, count(*) AS rows FROM reviews
+UNION ALL SELECT 'kept', count(*) FROM k
+UNION ALL SELECT 'train', count(*) FROM k WHERE {_sql.IS_TRAIN}
+UNION ALL SELECT 'test', count(*) FROM k WHERE NOT {_sql.IS_TRAIN}
+UNION ALL SELECT 'predicted', count(*) FROM k WHERE NOT {_sql.IS_TRAIN}"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from upvote.operators import sketches
 from upvote.operators import topics as tp
 from upvote.operators.features import to_array
+from upvote.plans import sql as _sql
 from upvote.plans.context import ReviewData, is_train
 
 LDA_SEED = 1
@@ -108,3 +109,24 @@ def approx_vocabulary(spark: SparkSession, root: str, size: int = tp.DEFAULT_VOC
     stats = tp.term_statistics(rows, "terms")
     top = stats.orderBy(F.col("total").desc(), F.col("term").asc()).limit(size)
     return top.select("term", F.col("total").alias("est_total"))
+
+
+# SQL statements (DuckDB) of what the exact term jobs return, for tests.
+_VOCABULARY = f"""
+t AS (SELECT row_number() OVER () AS rid, {_sql.TERMS} AS terms FROM reviews WHERE {_sql.IS_TRAIN}),
+occ AS (SELECT rid, unnest(terms) AS term FROM t),
+s AS (SELECT term, count(*) AS total, count(DISTINCT rid) AS df FROM occ GROUP BY term
+      HAVING count(DISTINCT rid) >= 2),
+v AS (SELECT term, (row_number() OVER (ORDER BY total DESC, term ASC) - 1)::INT AS idx, total, df
+      FROM s ORDER BY total DESC, term ASC LIMIT 250),
+w AS (SELECT term, df, ln(((SELECT count(*) FROM t) + 1.0) / (df + 1.0)) AS idf FROM v)"""
+_COUNTS = """
+a AS (SELECT row_number() OVER () AS rid, review_id, {terms} AS terms FROM reviews),
+o AS (SELECT rid, review_id, unnest(terms) AS term FROM a),
+c AS (SELECT rid, review_id, term, count(*) AS count FROM o
+      WHERE term IN (SELECT term FROM v) GROUP BY rid, review_id, term)""".format(terms=_sql.TERMS)
+VOCABULARY_SQL = f"WITH {_VOCABULARY} SELECT term, idx, total, df FROM v"
+IDF_WEIGHTS_SQL = f"WITH {_VOCABULARY} SELECT term, df, idf FROM w"
+TERM_COUNTS_SQL = f"WITH {_VOCABULARY}, {_COUNTS} SELECT review_id, term, count FROM c"
+TFIDF_SQL = (f"WITH {_VOCABULARY}, {_COUNTS} SELECT c.review_id, c.term, c.count * w.idf AS weight "
+             f"FROM c JOIN w ON w.term = c.term")
