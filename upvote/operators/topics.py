@@ -113,24 +113,25 @@ class TermVocabulary(Estimator, HasInputCol, HasOutputCol):
             vocab, inputCol=self.getInputCol(), outputCol=self.getOutputCol())
 
 
-def term_count_rows(vectorized: DataFrame, vocab: list[str], key_cols, counts: str = "term_counts",
-                    value_name: str = "count") -> DataFrame:
-    """Long form of a sparse term vector: ``key..., term, <value_name>`` for non-zero entries.
+def vocabulary_frame(spark, vocab: list[str]) -> DataFrame:
+    """``idx, term`` of a fitted vocabulary, broadcast-hinted.
 
-    The vocabulary is at most a few hundred terms, so it is attached as an
-    array literal and looked up by index.
+    Its size is bounded by the vocabulary-size parameter (a few hundred
+    terms), which is what makes the broadcast safe.
     """
+    return F.broadcast(spark.createDataFrame(list(enumerate(vocab)), "idx int, term string"))
+
+
+def term_count_rows(vectorized: DataFrame, vocab: list[str], key_cols, counts: str = "term_counts",
+                    value_name: str = "count") -> DataFrame:
+    """Long form of a term vector: ``key..., term, <value_name>`` for its non-zero entries."""
     from pyspark.ml.functions import vector_to_array
 
     keys = [key_cols] if isinstance(key_cols, str) else list(key_cols)
-    vocab_lit = F.array(*[F.lit(t) for t in vocab])
-    arr = vector_to_array(counts)
-    entries = F.filter(
-        F.transform(arr, lambda v, i: F.struct(F.element_at(vocab_lit, i + 1).alias("term"),
-                                               v.alias(value_name))),
-        lambda e: e[value_name] != 0,
-    )
-    return vectorized.select(*keys, F.inline(entries))
+    entries = (vectorized.select(*keys, F.posexplode(vector_to_array(counts)).alias("idx", "_v"))
+                         .filter(F.col("_v") != 0))
+    terms = vocabulary_frame(vectorized.sparkSession, vocab)
+    return entries.join(terms, "idx").select(*keys, "term", F.col("_v").alias(value_name))
 
 
 def term_weight_rows(weighted: DataFrame, vocab: list[str], key_cols, counts: str = "term_counts",
@@ -142,15 +143,11 @@ def term_weight_rows(weighted: DataFrame, vocab: list[str], key_cols, counts: st
     from pyspark.ml.functions import vector_to_array
 
     keys = [key_cols] if isinstance(key_cols, str) else list(key_cols)
-    vocab_lit = F.array(*[F.lit(t) for t in vocab])
-    w = vector_to_array(weights)
-    entries = F.filter(
-        F.transform(vector_to_array(counts), lambda c, i: F.struct(
-            F.element_at(vocab_lit, i + 1).alias("term"), c.alias("_c"),
-            F.element_at(w, i + 1).alias("weight"))),
-        lambda e: e["_c"] != 0,
-    )
-    return weighted.select(*keys, F.inline(entries)).drop("_c")
+    pairs = F.arrays_zip(vector_to_array(counts).alias("c"), vector_to_array(weights).alias("w"))
+    entries = (weighted.select(*keys, F.posexplode(pairs).alias("idx", "_e"))
+                       .filter(F.col("_e.c") != 0))
+    terms = vocabulary_frame(weighted.sparkSession, vocab)
+    return entries.join(terms, "idx").select(*keys, "term", F.col("_e.w").alias("weight"))
 
 
 def idf_estimator(input_col: str = "term_counts", output_col: str = "tfidf") -> IDF:
