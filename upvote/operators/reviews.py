@@ -25,7 +25,7 @@ from upvote.sources.tables import REVIEW_VERSION_ORDER
 
 def latest_versions(df: DataFrame, key: str = "review_id",
                     order: Sequence[str] = REVIEW_VERSION_ORDER) -> DataFrame:
-    """One row per ``key``: the row greatest in ``order`` (nulls lowest).
+    """One row per non-null ``key``: the row greatest in ``order`` (nulls lowest).
 
     The remaining columns follow as tie-breakers, so the choice is
     deterministic even among rows equal in ``order``; exact copies collapse.
@@ -34,7 +34,10 @@ def latest_versions(df: DataFrame, key: str = "review_id",
     cols = df.columns
     rest = [c for c in cols if c != key and c not in order]
     packed = F.struct(*[F.col(c) for c in (*order, *rest)])
-    best = df.groupBy(key).agg(F.max(packed).alias("_v"))
+    # Rows without a key have no version to compete with and are dropped.  Doing
+    # it here, below the shuffle, also keeps every consumer of this step on an
+    # identical plan, so Spark computes the shuffle once and reuses it.
+    best = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.max(packed).alias("_v"))
     return best.select(*[F.col(key) if c == key else F.col(f"_v.{c}").alias(c) for c in cols])
 
 

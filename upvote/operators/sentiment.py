@@ -55,7 +55,8 @@ def _valenced_tokens(df: DataFrame, keys: list[str], lexicons: Lexicons,
         (F.array_position("_t", BUT_WORD) - 1).alias("but_at"),
         with_previous("_t", 3, "w").alias("_z"),
     )
-    tokens = (staged.select(*keys, "but_at", F.posexplode("_z").alias("i", "_e"))
+    tokens = (staged.select(*keys, "but_at", F.posexplode_outer("_z").alias("i", "_e"))
+                    .filter(F.col("_e").isNotNull())
                     .select(*keys, "but_at", "i", "_e.w", "_e.p1", "_e.p2", "_e.p3"))
     val = lexicons.valence.select(
         F.col("word").alias("w"), F.col("valence").cast("decimal(6,3)").alias("v0"))

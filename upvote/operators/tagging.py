@@ -40,7 +40,10 @@ def explode_tokens(df: DataFrame, key, words: str = "words") -> DataFrame:
     """One row per token: ``key..., pos, word, prev`` (``prev`` null at position 0)."""
     keys = _keys(key)
     zipped = with_previous(words, 1)
-    return (df.select(*keys, F.posexplode(zipped).alias("pos", "_z"))
+    # The outer explode keeps Spark from pushing a "non-empty array" filter
+    # below this step, which would evaluate the text pipeline twice.
+    return (df.select(*keys, F.posexplode_outer(zipped).alias("pos", "_z"))
+              .filter(F.col("_z").isNotNull())
               .select(*keys, "pos", F.col("_z.word").alias("word"), F.col("_z.p1").alias("prev")))
 
 
