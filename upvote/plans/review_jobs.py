@@ -142,6 +142,27 @@ def approx_distinct_reviewers(spark: SparkSession, root: str) -> DataFrame:
                            out="est_users")
 
 
+def checkin_activity(spark: SparkSession, root: str) -> DataFrame:
+    """``business_id, weekday, hour, checkins``: check-ins per business by weekday and hour.
+
+    Each business row holds its check-in times as one comma-separated string;
+    the times are exploded and counted with map-side combining, so a business
+    with thousands of check-ins costs one partial count per task and slot.
+    ``weekday`` is 0 for Monday through 6 for Sunday; unreadable times are skipped.
+    """
+    checkins = ReviewData(spark, root).table("checkins")
+    times = checkins.select(
+        "business_id",
+        F.explode(F.split(F.col("date"), ",")).alias("raw"))
+    parsed = times.select(
+        "business_id",
+        F.try_to_timestamp(F.substring(F.trim(F.col("raw")), 1, 19),
+                           F.lit("yyyy-MM-dd HH:mm:ss")).alias("at"))
+    return (parsed.filter(F.col("at").isNotNull())
+                  .groupBy("business_id", F.weekday("at").alias("weekday"), F.hour("at").alias("hour"))
+                  .agg(F.count("*").alias("checkins")))
+
+
 # SQL statements (DuckDB) of what these jobs return, for tests.
 PROJECT_REVIEWS_SQL = ("SELECT review_id, business_id, user_id, text AS review_text, useful AS label "
                        "FROM reviews")
@@ -217,3 +238,8 @@ UNION ALL SELECT 'kept', count(*) FROM k
 UNION ALL SELECT 'train', count(*) FROM k WHERE {_sql.IS_TRAIN}
 UNION ALL SELECT 'test', count(*) FROM k WHERE NOT {_sql.IS_TRAIN}
 UNION ALL SELECT 'predicted', count(*) FROM k WHERE NOT {_sql.IS_TRAIN}"""
+CHECKIN_ACTIVITY_SQL = """
+WITH r AS (SELECT business_id, unnest(string_split(date, ',')) AS raw FROM checkins),
+t AS (SELECT business_id, try_strptime(substring(trim(raw), 1, 19), '%Y-%m-%d %H:%M:%S') AS ts FROM r)
+SELECT business_id, (isodow(ts) - 1)::INT AS weekday, hour(ts)::INT AS hour, count(*) AS checkins
+FROM t WHERE ts IS NOT NULL GROUP BY 1, 2, 3"""
