@@ -42,6 +42,16 @@ def _memo(spark: SparkSession, root: str, name: str, fit):
     return _FITTED[key]
 
 
+def release_session_models(spark: SparkSession) -> None:
+    """Forget this session's shared models and release the rows cached for fitting."""
+    app = spark.sparkContext.applicationId
+    for key in [k for k in _FITTED if k[0] == app]:
+        held = _FITTED.pop(key)
+        rows = getattr(held, "rows", None)
+        if rows is not None:
+            rows.unpersist()
+
+
 def _digest(*parts) -> str:
     return hashlib.sha1("|".join(map(str, parts)).encode()).hexdigest()[:12]
 

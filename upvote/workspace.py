@@ -28,19 +28,6 @@ def shared_dir(spark: SparkSession) -> str:
         "running jobs that write tables, models or stream checkpoints")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``Dataset.checkpoint`` use the shared folder, returning it."""
-    folder = shared_dir(spark)
-    sc = spark.sparkContext
-    try:
-        current = sc.getCheckpointDir()
-    except Exception:
-        current = None
-    if not current:
-        sc.setCheckpointDir(folder)
-    return folder
-
-
 def job_dir(spark: SparkSession, job: str) -> str:
     """Folder of one job's outputs inside the shared folder."""
     return f"{shared_dir(spark)}/upvote/{job}"
