@@ -2,7 +2,8 @@
 
 Modelling rows are the current version of each review with a non-null
 label, split by a seeded hash of the review id.  Feature rows are persisted
-around fitting (forests and LDA make many passes) and released afterwards.
+for fitting (forests and LDA make many passes) and shared, with the fitted
+models, by the jobs of one session; ``release_session_models`` releases them.
 The end-to-end recommendation jobs write their held-out predictions, a
 metrics table and the recommendations under the session's shared folder,
 replacing the previous run's output, and return the written
