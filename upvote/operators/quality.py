@@ -27,7 +27,11 @@ def with_rule_flags(reviews: DataFrame, reviewers: DataFrame, businesses: DataFr
                     .dropDuplicates(["business_id"])
     version = F.struct(*[F.col(c) for c in REVIEW_VERSION_ORDER])
     latest = F.max(version).over(Window.partitionBy("review_id"))
-    flagged = (reviews.withColumn("_version", version)
+    # The text rule is decided before any shuffle, so jobs that keep only the
+    # failed rules never move review texts across the network.
+    blank = F.col("text").isNull() | F.col("text").rlike(BLANK_TEXT)
+    flagged = (reviews.withColumn("_blank", blank)
+                      .withColumn("_version", version)
                       .withColumn("_latest", latest)
                       .join(users, "user_id", "left")
                       .join(biz, "business_id", "left"))
@@ -37,13 +41,13 @@ def with_rule_flags(reviews: DataFrame, reviewers: DataFrame, businesses: DataFr
         "negative_votes": (F.coalesce(F.col("useful"), F.lit(0)) < 0)
                           | (F.coalesce(F.col("funny"), F.lit(0)) < 0)
                           | (F.coalesce(F.col("cool"), F.lit(0)) < 0),
-        "empty_text": F.col("text").isNull() | F.col("text").rlike(BLANK_TEXT),
+        "empty_text": F.col("_blank"),
         "unknown_user": F.col("_known_user").isNull(),
         "unknown_business": F.col("_known_business").isNull(),
         "superseded": F.col("_version") < F.col("_latest"),
     }
     failed = F.filter(F.array(*[F.when(checks[r], F.lit(r)) for r in RULES]), lambda x: x.isNotNull())
-    return flagged.withColumn("failed", failed).drop("_version", "_latest", "_known_user",
+    return flagged.withColumn("failed", failed).drop("_blank", "_version", "_latest", "_known_user",
                                                      "_known_business")
 
 
