@@ -1,6 +1,6 @@
 """Review rows a modelling run cannot trust, each with the rule it fails.
 
-Rules are evaluated as columns of one pass over the reviews; the reference
+Rules are evaluated as columns of one pass over the reviews; the membership
 checks against reviewers and businesses are left joins on their keys, which
 adaptive execution turns into broadcasts when those tables are small and
 splits when a user or business is hot.
