@@ -92,3 +92,22 @@ def test_keyed_table_merges_idempotently(spark):
     table.write_batch(first, table.next_batch_id())  # the same rows again change nothing
     got = sorted(tuple(r) for r in table.read().collect())
     assert got == [("a", 3, "r"), ("b", 2, "q")]
+
+
+def test_replayed_batches_are_read_once_and_runs_never_overwrite(spark):
+    from upvote.sources import runs
+
+    base = tempfile.mkdtemp(prefix="runs-")
+    schema = T.StructType([T.StructField("k", T.StringType())])
+    rows = spark.createDataFrame([("a",), ("b",)], schema)
+    runs.write_attempt(rows, f"{base}/out/batch=00000000")
+    runs.write_attempt(rows, f"{base}/out/batch=00000000")  # the same batch replayed
+    runs.write_attempt(rows.limit(1), f"{base}/out/batch=00000001")
+    assert runs.read_batches(spark, f"{base}/out", schema).count() == 3
+    assert runs.read_batches(spark, f"{base}/out", schema, one_per_batch=False).count() == 5
+    first = runs.fresh_run(f"{base}/job")
+    rows.write.parquet(first)
+    second = runs.fresh_run(f"{base}/job")
+    rows.limit(1).write.parquet(second)
+    assert runs.latest_run(spark, f"{base}/job") == second
+    assert spark.read.parquet(first).count() == 2

@@ -27,6 +27,7 @@ from upvote.operators import ranking
 from upvote.operators.features import MODEL_FEATURES, with_sentiment_features
 from upvote.operators.topics import topic_terms
 from upvote.plans.context import ReviewData
+from upvote.sources import runs
 from upvote.sources.keyed_table import KeyedTable
 from upvote.sources.tables import REVIEW_COLUMNS
 from upvote.workspace import job_dir
@@ -152,7 +153,7 @@ def sentiment_model_cv(spark: SparkSession, root: str) -> DataFrame:
     """
     rows, cv = _sentiment_cv(spark, root)
     report = md.tuning_rows(spark, "sentiment", "max_categories", md.SENTIMENT_GRID, cv)
-    report.write.mode("overwrite").parquet(f"{job_dir(spark, 'sentiment_model_cv')}/tuning")
+    report.write.parquet(f"{runs.fresh_run(job_dir(spark, 'sentiment_model_cv'))}/tuning")
     return _held_out(cv.bestModel, rows)
 
 
@@ -166,7 +167,7 @@ def topic_model_cv(spark: SparkSession, root: str) -> DataFrame:
     """Held-out predictions of the topic model tuned by 4-fold cross-validation."""
     rows, cv = _topic_cv(spark, root)
     report = md.tuning_rows(spark, "topic", "vocab_size", md.TOPIC_GRID, cv)
-    report.write.mode("overwrite").parquet(f"{job_dir(spark, 'topic_model_cv')}/tuning")
+    report.write.parquet(f"{runs.fresh_run(job_dir(spark, 'topic_model_cv'))}/tuning")
     return _held_out(cv.bestModel, rows)
 
 
@@ -226,25 +227,37 @@ def model_comparison(spark: SparkSession, root: str) -> DataFrame:
 # End-to-end recommendation runs
 # --------------------------------------------------------------------------
 def _write_run(spark: SparkSession, name: str, rows, model, recommend, extra=None) -> DataFrame:
-    """Write predictions, metrics and recommendations of one run; return the recommendations."""
-    out = job_dir(spark, name)
+    """Write predictions, metrics and recommendations of one run; return the recommendations.
+
+    Each run writes a new folder; the latest committed run is the current
+    output (``latest_recommendations``), and earlier runs are left in place.
+    """
+    out = runs.fresh_run(job_dir(spark, name))
     scored = ev.with_mean_baseline(rows.train, rows.test)
     scored = model.transform(scored).select(
         "review_id", "business_id", "label", "baseline_prediction",
         F.col("prediction").cast("double").alias("prediction"))
-    scored.write.mode("overwrite").parquet(f"{out}/predictions")
+    scored.write.parquet(f"{out}/predictions")
     written = spark.read.parquet(f"{out}/predictions")
     metrics = (ev.rmse_row(written, prediction="baseline_prediction")
                  .select(F.lit("baseline").alias("model"), "metric", "n", "value")
                  .unionByName(ev.rmse_row(written).select(
                      F.lit(name).alias("model"), "metric", "n", "value")))
-    metrics.write.mode("overwrite").parquet(f"{out}/metrics")
+    metrics.write.parquet(f"{out}/metrics")
     if extra is not None:
-        extra.write.mode("overwrite").parquet(f"{out}/tuning")
-    recommend(written).write.mode("overwrite").parquet(f"{out}/recommendations")
+        extra.write.parquet(f"{out}/tuning")
+    recommend(written).write.parquet(f"{out}/recommendations")
     return spark.read.parquet(f"{out}/recommendations")
 
 
+def latest_recommendations(spark: SparkSession, name: str = "recommend_by_sentiment") -> DataFrame:
+    """The recommendations of the newest completed run of a recommendation job."""
+    folder = runs.latest_run(spark, job_dir(spark, name), "recommendations")
+    if folder is None:
+        raise FileNotFoundError(f"no completed run of {name}")
+    return spark.read.parquet(f"{folder}/recommendations")
+
+
 def _sentiment_recs(scored: DataFrame) -> DataFrame:
     return ranking.top_reviews(scored, "business_id", "prediction", 1)
 
@@ -298,7 +311,7 @@ def saved_sentiment_model(spark: SparkSession, root: str) -> str:
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(p):
         _, model = _sentiment(spark, root)
-        model.write().overwrite().save(path)
+        model.write().save(path)
     return path
 
 
