@@ -103,10 +103,10 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * _powers_to(len(sums))[1][starts])
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word of the column, and the offsets of each row's words among them."""
     raw, rows = text_bytes(texts)
-    starts, ends, words = word_spans(raw, rows)
+    starts, ends, words = word_spans(raw, rows, between)
     return span_hashes(running_sums(raw), starts, ends), words
 
 
@@ -127,10 +127,10 @@ def shingle_hashes(words: np.ndarray, rows: np.ndarray,
     at = np.arange(offsets[-1]) + np.repeat(rows[:-1] - offsets[:-1], each)
     out = rolled[at]
     for i in np.flatnonzero((counts > 0) & (counts < size)):
-        value = np.uint64(counts[i])
-        for h in words[rows[i]:rows[i + 1]]:
-            value = np.multiply(value, _STEP) + h
-        out[offsets[i]] = value
+        value = counts[i:i + 1].astype(np.uint64)
+        for j in range(rows[i], rows[i + 1]):
+            value = value * _STEP + words[j:j + 1]
+        out[offsets[i]] = value[0]
     return mix(out), offsets
 
 

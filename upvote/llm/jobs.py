@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from upvote.llm import language
+from upvote.llm import decontamination, language, licenses, urls
 from upvote.llm import toxicity as tox
 
+URL_RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
+             ("allow", "com/fr/"), ("block", "com/de/"))
+
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -40,3 +43,20 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language.fit_languages(docs.where(~held_out))
     return (language.identify_language(docs.select("doc_id", "text"), model)
             .select("doc_id", held_out.alias("held_out"), "lang_pred", "score"))
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allow or block every crawled page by the URL rules and the decisions on its aliases."""
+    return (urls.filter_urls(_table(spark, tables_dir, "pages"), URL_RULES)
+            .select("page_id", "host", "path", "rule", "verdict", "alias_blocked"))
+
+
+def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the share of the item they hold."""
+    found = decontamination.find_benchmark_items(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    return found.select("doc_id", "item_id", "n_shingles", "n_found", "containment")
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License notices that stand in the documents."""
+    return licenses.scan_licenses(_table(spark, tables_dir, "documents"))
