@@ -5,16 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from upvote.workspace import shared_dir
-
-
-def persisted(df: DataFrame) -> DataFrame:
-    """Write a table to the shared checkpoint folder and read it from there.
-
-    Later steps neither repeat its work nor depend on the executors that made it.
-    """
-    shared_dir(df.sparkSession)
-    return df.checkpoint()
+from upvote.llm.rows import persisted
 
 
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:

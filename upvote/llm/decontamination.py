@@ -9,13 +9,14 @@ exact shingle containment.  Everything runs as built-in Spark expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from upvote.llm.rows import broadcast_small, row_key
+
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
 MOST_MINIMA = 24
-BROADCAST_ROWS = 1_000_000
 
 _BLANKS = r" \t\n\x0B\f\r"
 
@@ -32,16 +33,6 @@ def _shingles(rows: DataFrame, keys: list[str], text: str) -> DataFrame:
             .select(*keys, F.xxhash64(*(F.get("words", F.col("i") + j) for j in range(SHINGLE_WORDS))).alias("shingle")))
 
 
-def row_key(id_col: str, text_col: str) -> Column:
-    """The row's id, or a hash of its text where the id is null."""
-    return F.coalesce(F.col(id_col).cast("long"), F.xxhash64(text_col))
-
-
-def _small(df: DataFrame) -> DataFrame:
-    """Broadcast a table whose row count has been checked; leave a larger one to a shuffle join."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
-
-
 def find_benchmark_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          item_col: str = "item_id", item_text_col: str = "text",
                          containment: float = CONTAINMENT) -> DataFrame:
@@ -64,11 +55,11 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_i
     signatures = ranked.where(F.col("place") <= minima).select("shingle", "item")
 
     rows = docs.select(row_key(id_col, text_col).alias("key"), F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    candidates = (_shingles(rows, ["key"], "text").join(_small(signatures), "shingle")
+    candidates = (_shingles(rows, ["key"], "text").join(broadcast_small(signatures), "shingle")
                   .select("key", "item").distinct())
     of_items = ranked.select("item", "item_id", "n_shingles", "shingle")
     held = (_shingles(rows.join(candidates.select("key").distinct(), "key", "left_semi"), ["key", "doc_id"], "text")
-            .join(_small(of_items), "shingle")
+            .join(broadcast_small(of_items), "shingle")
             .groupBy("key", "doc_id", "item", "item_id", "n_shingles").agg(F.countDistinct("shingle").alias("n_found")))
     return (held.join(candidates, ["key", "item"], "left_semi")
             .withColumn("containment", F.col("n_found") / F.col("n_shingles"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from upvote.llm import decontamination, language, licenses, set_join, urls
+from upvote.llm import decontamination, language, licenses, paragraphs, set_join, urls
 from upvote.llm import toxicity as tox
 
 URL_RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
@@ -66,3 +66,8 @@ def linked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near-copies among the documents, by exact similarity of their shingle sets."""
     return (set_join.link_documents(_table(spark, tables_dir, "documents").where("doc_id IS NOT NULL"))
             .select(F.col("key").alias("doc_id"), "n_shingles", F.col("component").alias("component_id")))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents less the paragraphs that stand in an earlier one."""
+    return paragraphs.drop_repeated_paragraphs(_table(spark, tables_dir, "documents")).select("doc_id", "text", "n_removed")

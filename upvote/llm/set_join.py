@@ -24,22 +24,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from upvote.llm import hashing
-from upvote.llm.components import connected_components, persisted
-from upvote.llm.decontamination import row_key
+from upvote.llm.components import connected_components
+from upvote.llm.rows import broadcast_small, persisted, row_key
 
 PERCENT = 80
 COMMON_FROM = 16
 COMMON_TERMS = 500_000
 BUFFERED_SHINGLES = 2_000_000
 PIVOT_ROUNDS = 6
+PAIRS_PER_ROW = 8
 
 
-def _sets(part: pa.RecordBatch) -> list[np.ndarray]:
+def shingle_sets(part: pa.RecordBatch) -> list[np.ndarray]:
     shingles, rows = hashing.shingle_hashes(*hashing.word_hashes(part.column("text")))
     return [np.unique(shingles[a:b]) for a, b in zip(rows[:-1], rows[1:])]
 
 
-def _set_key(shingles: np.ndarray) -> int:
+def set_key(shingles: np.ndarray) -> int:
     """One number for a whole set; equal sets have equal numbers."""
     if not len(shingles):
         return 0
@@ -50,9 +51,9 @@ def _set_key(shingles: np.ndarray) -> int:
 def _describe(batches):
     for batch in batches:
         for part in hashing.slices(batch):
-            sets = _sets(part)
+            sets = shingle_sets(part)
             yield pa.RecordBatch.from_arrays([part.column("key"), pa.array([len(s) for s in sets], pa.int64()),
-                                              pa.array([_set_key(s) for s in sets], pa.int64())], names=["key", "n", "set"])
+                                              pa.array([set_key(s) for s in sets], pa.int64())], names=["key", "n", "set"])
 
 
 def _repeated(batches):
@@ -66,7 +67,7 @@ def _repeated(batches):
 
     for batch in batches:
         for part in hashing.slices(batch):
-            sets = _sets(part)
+            sets = shingle_sets(part)
             held.extend(sets)
             size += sum(map(len, sets))
             if size > BUFFERED_SHINGLES:
@@ -96,8 +97,8 @@ def _prefixes(common: tuple[np.ndarray, np.ndarray]):
         for batch in batches:
             for part in hashing.slices(batch):
                 shingles, keys, sizes, places, seen = [], [], [], [], set()
-                for s in _sets(part):
-                    key = _set_key(s)
+                for s in shingle_sets(part):
+                    key = set_key(s)
                     if not len(s) or key in seen:
                         continue
                     seen.add(key)
@@ -122,9 +123,9 @@ def _fingerprints(batches):
     """Each set as its sorted 32-bit marks; two sets of a thousand share a mark by chance once in 4000 pairs."""
     for batch in batches:
         for part in hashing.slices(batch):
-            sets = _sets(part)
+            sets = shingle_sets(part)
             marks = [np.sort((s >> np.uint64(32)).astype(np.uint32)).tobytes() for s in sets]
-            yield pa.RecordBatch.from_arrays([pa.array([_set_key(s) for s in sets], pa.int64()), pa.array(marks, pa.binary())],
+            yield pa.RecordBatch.from_arrays([pa.array([set_key(s) for s in sets], pa.int64()), pa.array(marks, pa.binary())],
                                              names=["set", "marks"])
 
 
@@ -136,8 +137,13 @@ def _overlaps(batches):
                                          names=["a", "b", "n_a", "n_b", "shared"])
 
 
-def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Exact overlap of each pair of sets."""
+def _compare(pairs: DataFrame, texts: DataFrame, members: DataFrame) -> DataFrame:
+    """Exact overlap of each pair of sets, from one text of each set."""
+    pairs = persisted(pairs)
+    wanted = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
+    chosen = persisted(members.join(wanted, "set", "left_semi").groupBy("set").agg(F.min("key").alias("key")).select("key"))
+    sets = persisted(texts.join(broadcast_small(chosen), "key", "left_semi").select("text")
+                     .mapInArrow(_fingerprints, "set long, marks binary"))
     a = sets.select(F.col("set").alias("a"), F.col("marks").alias("marks_a"))
     b = sets.select(F.col("set").alias("b"), F.col("marks").alias("marks_b"))
     return persisted(pairs.join(a, "a").join(b, "b").select("a", "b", "n_a", "n_b", "marks_a", "marks_b")
@@ -162,23 +168,30 @@ def _side(df: DataFrame, name: str) -> DataFrame:
                      F.col("component").alias(f"component_{name}"))
 
 
-def _link_sets(lists: DataFrame, sets: DataFrame) -> DataFrame:
+def _open_lists(lists: DataFrame, groups: DataFrame) -> DataFrame:
+    """The lists that hold sets of more than one group, with each set's group and the list's largest group."""
+    state = (lists.join(groups.withColumnRenamed("node", "set"), "set", "left")
+             .withColumn("component", F.coalesce("component", "set")))
+    still = (state.groupBy("shingle", "component").agg(F.count("*").alias("n_same"))
+             .groupBy("shingle").agg(F.sum("n_same").alias("n_all"), F.max("n_same").alias("n_most"),
+                                     F.max_by("component", F.struct("n_same", "component")).alias("most"))
+             .where("n_most < n_all"))
+    return persisted(state.join(still, "shingle"))
+
+
+def link_sets(lists: DataFrame, texts: DataFrame, members: DataFrame) -> DataFrame:
     """Components of the sets that the index lists bring together."""
     rows, compared, groups = lists.count(), None, None
     for turn in range(PIVOT_ROUNDS + 1):
-        state = lists.withColumn("component", F.col("set"))
-        if groups is not None:
-            state = (lists.join(groups.withColumnRenamed("node", "set"), "set", "left")
-                     .withColumn("component", F.coalesce("component", "set")))
-        per_group = state.groupBy("shingle", "component").agg(F.count("*").alias("n_same"))
-        open_lists = (per_group.groupBy("shingle").agg(F.sum("n_same").alias("n_all"), F.max("n_same").alias("n_most"),
-                                                       F.max_by("component", F.struct("n_same", "component")).alias("most"))
-                      .where("n_most < n_all"))
-        state = persisted(state.join(open_lists, "shingle"))
-        work = state.groupBy("shingle").agg(F.first(F.expr("(n_all - n_most) * n_all")).alias("w")).agg(F.sum("w")).first()[0] or 0
-        last = turn == PIVOT_ROUNDS or work <= 8 * rows
+        if groups is None:
+            state = lists.withColumn("component", F.col("set"))
+            work = lists.groupBy("shingle").agg(F.count("*").alias("n")).agg(F.sum(F.expr("n * (n - 1)"))).first()[0] or 0
+        else:
+            state = _open_lists(lists, groups)
+            work = state.agg(F.sum(F.expr("n_all - n_most"))).first()[0] or 0
+        last = turn == PIVOT_ROUNDS or work <= PAIRS_PER_ROW * rows
         if last:
-            left = _side(state.where("component <> most"), "a")
+            left = _side(state if groups is None else state.where("component <> most"), "a")
         else:
             block = F.floor(F.log("n") / F.log(F.lit(100 / PERCENT)))
             pivot = (state.groupBy("shingle", block.alias("block"))
@@ -189,7 +202,7 @@ def _link_sets(lists: DataFrame, sets: DataFrame) -> DataFrame:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
             if last:
                 pairs = _without_bounded(pairs, compared)
-        found = _compare(pairs, sets)
+        found = _compare(pairs, texts, members)
         compared = found if compared is None else persisted(compared.union(found))
         groups = persisted(connected_components(compared.where(_NEEDED)))
         if last:
@@ -220,12 +233,11 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts = docs.select(row_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
     members = persisted(texts.mapInArrow(_describe, "key long, n long, set long"))
     index = texts.select("text").mapInArrow(_prefixes(common_shingles(texts)), "shingle long, set long, n int, place int")
-    lists = persisted(index.selectExpr("*", "min(set) OVER (PARTITION BY shingle) AS low", "max(set) OVER (PARTITION BY shingle) AS high")
-                      .where("low < high").select("shingle", "set", "n", "place").distinct())
-    chosen = members.join(lists.select("set").distinct(), "set", "left_semi").groupBy("set").agg(F.min("key").alias("key"))
-    sets = persisted(texts.join(chosen.select("key").distinct(), "key", "left_semi").select("text")
-                     .mapInArrow(_fingerprints, "set long, marks binary").groupBy("set").agg(F.first("marks").alias("marks")))
-    groups = _link_sets(lists, sets).select(F.col("node").alias("set"), F.col("component").alias("class"))
+    near = "PARTITION BY shingle ORDER BY n, set"
+    lists = persisted(index.selectExpr("*", f"lag(n) OVER ({near}) AS smaller", f"lead(n) OVER ({near}) AS larger")
+                      .where(f"{PERCENT} * n <= 100 * smaller OR {PERCENT} * larger <= 100 * n")
+                      .select("shingle", "set", "n", "place").distinct())
+    groups = link_sets(lists, texts, members).select(F.col("node").alias("set"), F.col("component").alias("class"))
     classed = persisted(members.where("n > 0").join(groups, "set", "left").withColumn("class", F.coalesce("class", "set")))
     least = classed.groupBy("class").agg(F.min("key").alias("component"))
     return (classed.join(least, "class").select("key", F.col("n").alias("n_shingles"), "component")

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from upvote.llm import hashing
-from upvote.llm.components import persisted
+from upvote.llm.rows import persisted
 
 NEGATIONS = "not never no nobody isn't aren't nicht kein keine pas jamais nunca ningún"
 TARGETS = "you your yours yourself du dich dir dein tu toi vous votre tú usted eres"
