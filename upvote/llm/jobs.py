@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from upvote.llm import decontamination, language, licenses, paragraphs, set_join, urls
+from upvote.llm import decontamination, language, language_model, licenses, neighbors, paragraphs, pieces, set_join, urls
 from upvote.llm import toxicity as tox
 
 URL_RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
@@ -71,3 +73,27 @@ def linked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents less the paragraphs that stand in an earlier one."""
     return paragraphs.drop_repeated_paragraphs(_table(spark, tables_dir, "documents")).select("doc_id", "text", "n_removed")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten nearest neighbours of every hundredth vector among all vectors."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    return neighbors.nearest_neighbors(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def piece_model() -> str:
+    """The SentencePiece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def document_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two distinct sampled segmentations of every document, for subword regularisation."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return pieces.sample_segmentations(docs, piece_model()).drop("text")
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document under a model learned from nine tenths of them."""
+    docs = _table(spark, tables_dir, "documents").where("doc_id IS NOT NULL")
+    scored = language_model.score_texts(docs, fold("doc_id", 10) != 0).withColumnRenamed("key", "doc_id")
+    return scored.select("doc_id", (fold("doc_id", 10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
