@@ -31,8 +31,8 @@ PERCENT = 80
 COMMON_FROM = 16
 COMMON_TERMS = 500_000
 BUFFERED_SHINGLES = 2_000_000
-PIVOT_ROUNDS = 6
-PAIRS_PER_ROW = 8
+PAIRS_PER_ROW = 4
+SLOW = 0.7
 
 
 def shingle_sets(part: pa.RecordBatch) -> list[np.ndarray]:
@@ -180,33 +180,36 @@ def _open_lists(lists: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def link_sets(lists: DataFrame, texts: DataFrame, members: DataFrame) -> DataFrame:
-    """Components of the sets that the index lists bring together."""
-    rows, compared, groups = lists.count(), None, None
-    for turn in range(PIVOT_ROUNDS + 1):
-        if groups is None:
-            state = lists.withColumn("component", F.col("set"))
-            work = lists.groupBy("shingle").agg(F.count("*").alias("n")).agg(F.sum(F.expr("n * (n - 1)"))).first()[0] or 0
-        else:
-            state = _open_lists(lists, groups)
-            work = state.agg(F.sum(F.expr("n_all - n_most"))).first()[0] or 0
-        last = turn == PIVOT_ROUNDS or work <= PAIRS_PER_ROW * rows
+    """Components of the sets that the index lists bring together.
+
+    ``lists`` has ``shingle``, ``set``, ``n`` and ``place``, ``members`` the ``set`` of
+    each ``key``, and ``texts`` the ``text`` of each key.
+    """
+    state, compared, work = lists.withColumn("component", F.col("set")), None, None
+    while True:
+        last = work is not None and work <= PAIRS_PER_ROW * rows
         if last:
-            left = _side(state if groups is None else state.where("component <> most"), "a")
+            left = _side(state.where("component <> most"), "a")
         else:
             block = F.floor(F.log("n") / F.log(F.lit(100 / PERCENT)))
             pivot = (state.groupBy("shingle", block.alias("block"))
-                     .agg(F.min_by(F.struct("set", "n", "place", "component"), F.xxhash64("set", F.lit(turn))).alias("p")))
+                     .agg(F.min_by(F.struct("set", "n", "place", "component"), F.xxhash64("set", F.lit(work or 0))).alias("p")))
             left = _side(pivot.select("shingle", "p.*"), "a")
         pairs = _ordered(left.join(_side(state, "b"), "shingle").where("component_a <> component_b").where(_POSSIBLE))
         if compared is not None:
-            pairs = pairs.join(compared, ["a", "b"], "left_anti")
-            if last:
-                pairs = _without_bounded(pairs, compared)
+            pairs = _without_bounded(pairs.join(compared, ["a", "b"], "left_anti"), compared)
         found = _compare(pairs, texts, members)
         compared = found if compared is None else persisted(compared.union(found))
         groups = persisted(connected_components(compared.where(_NEEDED)))
         if last:
             return groups
+        state = _open_lists(state.select("shingle", "set", "n", "place"), groups)
+        before = work
+        rows, work = state.agg(F.count("*"), F.coalesce(F.sum(F.col("n_all") - F.col("n_most")), F.lit(0))).first()
+        if not rows:
+            return groups
+        if before is not None and work > SLOW * before:
+            work = 0
 
 
 def _without_bounded(pairs: DataFrame, compared: DataFrame) -> DataFrame:
