@@ -146,3 +146,19 @@ def test_feature_columns_and_order(spark):
     assert out.columns == ["review_id", "text", "clean_text", "tokens", "num", "words",
                            "adj", "noun", "verb", "adv", "neg", "neu", "pos", "compound"]
     assert out.select(F.col("num")).first()[0] == 2
+
+
+def test_features_do_not_depend_on_partitioning(spark, sf001):
+    from upvote.operators.features import FEATURE_COLUMNS, with_sentiment_features
+    from upvote.operators.lexicons import Lexicons
+
+    lexicons = Lexicons.from_tables(spark, sf001)
+    rows = spark.read.parquet(f"{sf001}/reviews.parquet").select("review_id", "text").where("review_id < 'D'")
+    rows = rows.union(spark.createDataFrame([("null-text", None), ("empty-text", "")], rows.schema))
+    columns = [c for c in FEATURE_COLUMNS if c not in ("tokens", "words")]
+    a = with_sentiment_features(rows, lexicons).select("review_id", *columns)
+    b = with_sentiment_features(rows.repartition(8), lexicons).select("review_id", *columns)
+    assert a.count() == rows.count()
+    assert a.exceptAll(b).isEmpty()
+    by_key = with_sentiment_features(rows.dropDuplicates(["review_id"]), lexicons, key="review_id").select("review_id", *columns)
+    assert by_key.exceptAll(b).isEmpty()

@@ -4,9 +4,9 @@
 tokens, the token count ``num``, the non-empty ``words``, four
 part-of-speech counts and four sentiment scores.  Text columns are plain
 expressions; the counts and scores are joins and aggregations keyed by the
-review.  When rows are not unique by a key, a row id is added and the rows
-are clustered by it once, so the token aggregations and the joins back to
-the rows add no further shuffle.
+review.  When rows are not unique by a key, they are keyed by a digest of the
+text, so repeated texts are worked out once and the order or partitioning of
+the rows makes no difference.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ FEATURE_COLUMNS = (*TEXT_FEATURE_COLUMNS, *POS_COLUMNS, *SCORE_COLUMNS)
 MODEL_FEATURES = ("num", "neg", "neu", "pos", "compound", "adj", "noun", "verb", "adv")
 
 ROW_ID = "_row"
+TEXT_ID = "_text_id"
 
 
 def with_text_features(df: DataFrame, text: str = "text") -> DataFrame:
@@ -57,11 +58,20 @@ def with_sentiment_features(df: DataFrame, lexicons: Lexicons, key: str | None =
     ``key``, when given, must be unique per row (for instance ``review_id``
     after ``latest_versions``).  Null text gives the features of empty text.
     """
-    rows, keys, synthetic = keyed_rows(df, key)
-    feats = with_text_features(rows, text)
-    feats = with_pos_counts(feats, keys, lexicons.tags, "words", POS_COLUMNS)
-    feats = with_sentiment_scores(feats, keys, lexicons, "words", SCORE_COLUMNS)
-    return feats.drop(ROW_ID) if synthetic else feats
+    if key is None:
+        return _by_text(df, lexicons, text)
+    feats = with_text_features(df, text)
+    feats = with_pos_counts(feats, [key], lexicons.tags, "words", POS_COLUMNS)
+    return with_sentiment_scores(feats, [key], lexicons, "words", SCORE_COLUMNS)
+
+
+def _by_text(df: DataFrame, lexicons: Lexicons, text: str) -> DataFrame:
+    """Features worked out once per distinct text and joined back by the text's digest."""
+    rows = df.withColumn(TEXT_ID, F.md5(F.coalesce(F.col(text), F.lit(""))))
+    texts = rows.groupBy(TEXT_ID).agg(F.first(text).alias("text"))
+    feats = with_sentiment_features(texts, lexicons, key=TEXT_ID).select(TEXT_ID, *POS_COLUMNS, *SCORE_COLUMNS)
+    columns = [*df.columns, *FEATURE_COLUMNS]
+    return with_text_features(rows, text).join(feats, TEXT_ID).select(*columns)
 
 
 def score_vector(df: DataFrame) -> DataFrame:

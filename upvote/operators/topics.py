@@ -157,7 +157,7 @@ def idf_estimator(input_col: str = "term_counts", output_col: str = "tfidf") ->
 
 def lda_estimator(features_col: str = "tfidf", k: int = DEFAULT_TOPICS,
                   max_iter: int = DEFAULT_LDA_ITERATIONS, seed: int = 1,
-                  subsampling_rate: float = 0.05) -> LDA:
+                  subsampling_rate: float = 1.0) -> LDA:
     """Online LDA over TF-IDF weights, with an explicit seed."""
     return LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online",
                featuresCol=features_col, topicDistributionCol="topics",
