@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from upvote.llm import decontamination, language, language_model, licenses, neighbors, paragraphs, pieces, set_join, toxicity, urls
@@ -152,12 +153,12 @@ def test_segmentations_are_distinct_and_spell_the_text(spark, docs):
 
 
 def test_inclusion_scores_match_frequencies():
-    lattice = pieces.TextLattice(pieces.Vocabulary({" ": 3, "a": 5, "b": 4, "ab": 6, " a": 9}, [0] * 256, 2), "ab")
-    rng, seen, chance = np.random.default_rng(0), {}, {}
-    for _ in range(4000):
-        for path, p, _ in lattice.sample(rng, 2):
-            ids = tuple(lattice.ids(path))
-            seen[ids], chance[ids] = seen.get(ids, 0) + 1, np.exp(p)
+    vocabulary = pieces.Vocabulary({" ": 3, "a": 5, "b": 4, "ab": 6, " a": 9}, [0] * 256)
+    seen, chance = {}, {}
+    for row in pieces.Lattices(vocabulary, pa.array(["ab"] * 4000), np.arange(4000)).sample(2).to_pylist():
+        for path in row:
+            ids = tuple(path["ids"])
+            seen[ids], chance[ids] = seen.get(ids, 0) + 1, np.exp(path["log_prob"])
     assert abs(sum(chance.values()) - 1) < 1e-9
     for ids, p in chance.items():
         want = p + sum(q * p / (1 - q) for other, q in chance.items() if other != ids)

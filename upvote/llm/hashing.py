@@ -90,11 +90,11 @@ def word_spans(raw: np.ndarray, rows: np.ndarray,
     return starts, np.flatnonzero(last) + 1, np.searchsorted(starts, rows)
 
 
-def running_sums(raw: np.ndarray) -> np.ndarray:
-    """Sums from which ``span_hashes`` reads the hash of any span of the bytes."""
+def running_sums(raw: np.ndarray, values: np.ndarray = _BYTES) -> np.ndarray:
+    """Sums from which ``span_hashes`` reads the hash of any span of the bytes, given a value for each byte."""
     up, _ = _powers_to(len(raw) + 1)
     sums = np.zeros(len(raw) + 1, dtype=np.uint64)
-    np.cumsum(_BYTES[raw] * up[:len(raw)], out=sums[1:])
+    np.cumsum(values[raw] * up[:len(raw)], out=sums[1:])
     return sums
 
 
