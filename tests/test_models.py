@@ -10,12 +10,14 @@ import pytest
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
+from tests.conftest import tables_dir
 from tests.test_tagging_sentiment import small_lexicons
 from upvote.functions.hashing import split_bucket
 from upvote.operators import evaluation as ev
 from upvote.operators import models as md
 from upvote.operators.features import with_sentiment_features
 from upvote.operators.topics import topic_terms
+from upvote.plans import model_jobs
 
 
 def _split(df):
@@ -121,3 +123,15 @@ def test_topic_model_separates_planted_topics(spark):
         assert math.isclose(v.sum(), 1.0, abs_tol=1e-6) or r["review_id"] == "t9999"
     lone = [r for r in mixtures if r["review_id"] == "t9999"][0]["topics"].toArray()
     assert lone.sum() == 0.0
+
+
+def test_every_error_metric_agrees_with_the_comparison_of_models(spark):
+    root = tables_dir("sf0.001")
+    errors = {r["metric"]: r for r in model_jobs.errors_by_metric(spark, root).collect()}
+    assert set(errors) == set(ev.METRICS)
+    for r in model_jobs.model_comparison(spark, root).collect():
+        assert errors["rmse"][r["model"]] == pytest.approx(r["rmse"])
+        assert errors["mse"][r["model"]] == pytest.approx(r["rmse"] ** 2)
+        assert errors["mae"][r["model"]] <= errors["rmse"][r["model"]]
+    with pytest.raises(ValueError):
+        model_jobs.errors_by_metric(spark, root, ["mape"])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from tests.conftest import tables_dir
 from upvote.operators.topics import term_statistics, topic_terms
+from upvote.plans import review_jobs
 from upvote.plans.context import ReviewData
 
 
@@ -35,3 +36,10 @@ def test_term_statistics_combine_before_the_shuffle(spark):
     plan = _final_plan(term_statistics(rows))
     assert "partial_sum" in plan
     assert _shuffles(plan, "term") == 1
+
+
+def test_jobs_without_texts_never_read_them(spark):
+    for job in (review_jobs.mean_baseline, review_jobs.baseline_error, review_jobs.row_counts,
+                review_jobs.voted_recommendations):
+        plan = job(spark, tables_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+        assert "ReadSchema" in plan and "text:string" not in plan, plan

@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from upvote.operators.sketches import approx_distinct, approx_quantiles, approx_term_rows
+from upvote.operators.sketches import approx_distinct, approx_quantiles, approx_term_rows, approx_top_terms
 
 
 def _skewed_pairs(spark):
@@ -72,3 +72,9 @@ def test_term_review_estimates(spark):
             assert t in est and abs(est[t] - n) <= 0.10 * n
         if n < 95:
             assert t not in est
+
+
+def test_top_terms_are_close_to_exact_counts(spark):
+    texts = [(["a"] * 50 + ["b"] * (i % 3) + [f"rare{i}"],) for i in range(300)]
+    got = {r["term"]: r["est_total"] for r in approx_top_terms(spark.createDataFrame(texts, "terms array<string>"), "terms", 2).collect()}
+    assert got == {"a": 15000, "b": 300}

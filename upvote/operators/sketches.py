@@ -10,6 +10,8 @@ small sketch per task rather than all its rows.
   beyond that (0.8% at lgK 14).
 * Quantiles use ``percentile_approx`` (Greenwald-Khanna); with accuracy A
   the rank error is at most n/A and the answer is always an observed value.
+* Heavy terms use ``approx_top_k`` (a frequent-items sketch), which tracks a
+  fixed number of terms however many the texts hold.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 
 DEFAULT_LG_K = 14
 DEFAULT_QUANTILE_ACCURACY = 10_000
+TRACKED_TERMS = 100_000
 
 
 def approx_distinct(df: DataFrame, group: str, value: str, lg_k: int = DEFAULT_LG_K,
@@ -46,3 +49,9 @@ def approx_term_rows(df: DataFrame, key: str, terms: str, min_rows: int,
     pairs = df.select(F.col(key), F.explode(F.array_distinct(terms)).alias("term"))
     est = approx_distinct(pairs, "term", key, lg_k, "est_reviews")
     return est.filter(F.col("est_reviews") >= min_rows)
+
+
+def approx_top_terms(df: DataFrame, terms: str, k: int, tracked: int = TRACKED_TERMS) -> DataFrame:
+    """``term, est_total``: the ``k`` terms with the largest estimated total occurrences."""
+    top = df.select(F.explode(terms).alias("term")).agg(F.expr(f"approx_top_k(term, {int(k)}, {int(tracked)})").alias("top"))
+    return top.select(F.inline("top").alias("term", "est_total"))

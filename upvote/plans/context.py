@@ -51,6 +51,14 @@ class ReviewData:
         """Current versions with ``label`` = useful as double, unlabelled rows dropped."""
         return labelled(self.current())
 
+    def labelled_without_text(self) -> DataFrame:
+        """``labelled`` less text and date, which are then neither read nor shuffled.
+
+        They come last among the tie-breakers of a version, so the columns left
+        are those that ``labelled`` gives.
+        """
+        return labelled(latest_versions(self.reviews().drop("text", "date")))
+
     def split(self, df: DataFrame) -> tuple[DataFrame, DataFrame]:
         b = split_bucket("review_id", SPLIT_SEED)
         return df.filter(b < TRAIN_PERCENT), df.filter(b >= TRAIN_PERCENT)

@@ -13,6 +13,7 @@ recommendations.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
@@ -223,6 +224,23 @@ def model_comparison(spark: SparkSession, root: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def errors_by_metric(spark: SparkSession, root: str, metrics: Sequence[str] = ev.METRICS) -> DataFrame:
+    """``metric, baseline, sentiment, topic``: held-out error of the mean baseline and both models.
+
+    An unknown metric name is an error.
+    """
+    s_rows, s_model = _sentiment(spark, root)
+    t_rows, t_model = _topic(spark, root)
+    scored = {
+        "baseline": ev.with_mean_baseline(s_rows.train, s_rows.test, out="prediction"),
+        "sentiment": _held_out(s_model, s_rows),
+        "topic": _held_out(t_model, t_rows),
+    }
+    baseline, sentiment, topic = (ev.regression_metrics(df, metrics=metrics).withColumnRenamed("value", name)
+                                  for name, df in scored.items())
+    return baseline.join(sentiment, "metric").join(topic, "metric")
+
+
 # --------------------------------------------------------------------------
 # End-to-end recommendation runs
 # --------------------------------------------------------------------------

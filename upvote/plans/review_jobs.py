@@ -9,10 +9,12 @@ from upvote.functions import text as txt
 from upvote.operators import evaluation as ev
 from upvote.operators import ranking
 from upvote.operators import reviews as rv
-from upvote.operators.quality import review_rule_violations
+from upvote.operators.quality import split_clean
 from upvote.plans import sql as _sql
 from upvote.plans.context import ReviewData
+from upvote.sources import runs
 from upvote.sources.tables import DATASETS, REVIEW_COLUMNS
+from upvote.workspace import job_dir
 
 
 def project_reviews(spark: SparkSession, root: str) -> DataFrame:
@@ -37,9 +39,18 @@ def distinct_reviews(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_reviews(spark: SparkSession, root: str) -> DataFrame:
-    """``review_id, rule`` for every reviews row and rule it fails."""
+    """``review_id, rule`` for every reviews row and rule it fails.
+
+    Each run writes two tables into a new folder, ``quarantine`` with these rows
+    and ``clean`` with the reviews that fail no rule; the rows returned are read
+    from the first.
+    """
     data = ReviewData(spark, root)
-    return review_rule_violations(data.reviews(), data.table("reviewers"), data.table("businesses"))
+    clean, violations = split_clean(data.reviews(), data.table("reviewers"), data.table("businesses"))
+    folder = runs.fresh_run(job_dir(spark, "validate_reviews"))
+    violations.write.parquet(f"{folder}/quarantine")
+    clean.write.parquet(f"{folder}/clean")
+    return spark.read.parquet(f"{folder}/quarantine")
 
 
 def dataset_row_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -60,15 +71,15 @@ def dataset_row_counts(spark: SparkSession, root: str) -> DataFrame:
 def mean_baseline(spark: SparkSession, root: str) -> DataFrame:
     """Held-out current reviews with the mean training label as ``baseline_prediction``."""
     data = ReviewData(spark, root)
-    train, test = data.split(data.labelled())
+    train, test = data.split(data.labelled_without_text())
     return ev.with_mean_baseline(train, test).select("review_id", "label", "baseline_prediction")
 
 
-def baseline_error(spark: SparkSession, root: str) -> DataFrame:
-    """``n_train, n_test, baseline, rmse`` of the mean-label baseline."""
+def baseline_error(spark: SparkSession, root: str, metric: str = "rmse") -> DataFrame:
+    """``n_train, n_test, baseline`` and the named metric of the mean-label baseline."""
     data = ReviewData(spark, root)
-    train, test = data.split(data.labelled())
-    return ev.baseline_error(train, test)
+    train, test = data.split(data.labelled_without_text())
+    return ev.baseline_error(train, test, metric=metric)
 
 
 def regression_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -98,7 +109,7 @@ def top_scores(spark: SparkSession, root: str, k: int = 1) -> DataFrame:
 def voted_recommendations(spark: SparkSession, root: str) -> DataFrame:
     """Top held-out reviews per business by stars, kept only when voted useful."""
     data = ReviewData(spark, root)
-    _, test = data.split(data.labelled())
+    _, test = data.split(data.labelled_without_text())
     scored = test.select("review_id", "business_id",
                          F.col("stars").cast("double").alias("prediction"), "label")
     return ranking.voted(ranking.top_reviews(scored, k=1))
@@ -112,26 +123,18 @@ def capped_businesses(spark: SparkSession, root: str, n: int = 1000) -> DataFram
 
 
 def row_counts(spark: SparkSession, root: str) -> DataFrame:
-    """``stage, rows`` of a modelling run: input, kept, train, test and predicted."""
-    from upvote.plans.model_jobs import sentiment_model
+    """``stage, rows`` of a modelling run: input, kept, train, test and predicted.
 
+    Every held-out row is scored, so the last two are one count, and no model is fitted.
+    """
     data = ReviewData(spark, root)
-    kept = data.labelled().select("review_id")
-    stages = data.with_split(kept)
-    predicted = sentiment_model(spark, root)
-    parts = [
-        data.reviews().agg(F.lit("input").alias("stage"), F.count("*").alias("rows")),
-        stages.agg(F.lit("kept").alias("stage"), F.count("*").alias("rows")),
-        stages.filter(F.col("split") == "train").agg(F.lit("train").alias("stage"),
-                                                    F.count("*").alias("rows")),
-        stages.filter(F.col("split") == "test").agg(F.lit("test").alias("stage"),
-                                                   F.count("*").alias("rows")),
-        predicted.agg(F.lit("predicted").alias("stage"), F.count("*").alias("rows")),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    split = F.col("split")
+    kept = data.with_split(data.labelled_without_text()).agg(
+        F.count("*").alias("kept"), F.count_if(split == "train").alias("train"), F.count_if(split == "test").alias("test"))
+    stages = F.array(*[F.struct(F.lit(stage).alias("stage"), F.col(count).alias("rows")) for stage, count in
+                       (("kept", "kept"), ("train", "train"), ("test", "test"), ("predicted", "test"))])
+    return (data.reviews().agg(F.lit("input").alias("stage"), F.count("*").alias("rows"))
+            .unionByName(kept.select(F.inline(stages))))
 
 
 def approx_distinct_reviewers(spark: SparkSession, root: str) -> DataFrame:

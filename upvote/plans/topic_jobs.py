@@ -104,11 +104,9 @@ def approx_document_frequency(spark: SparkSession, root: str, min_reviews: int =
 
 
 def approx_vocabulary(spark: SparkSession, root: str, size: int = tp.DEFAULT_VOCAB_SIZE) -> DataFrame:
-    """``term, est_total``: the leading training terms by total occurrences."""
+    """``term, est_total``: the leading training terms by estimated total occurrences."""
     rows = _term_rows(ReviewData(spark, root)).filter("train")
-    stats = tp.term_statistics(rows, "terms")
-    top = stats.orderBy(F.col("total").desc(), F.col("term").asc()).limit(size)
-    return top.select("term", F.col("total").alias("est_total"))
+    return sketches.approx_top_terms(rows, "terms", size)
 
 
 # SQL statements (DuckDB) of what the exact term jobs return, for tests.
