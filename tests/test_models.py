@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
@@ -135,3 +136,12 @@ def test_every_error_metric_agrees_with_the_comparison_of_models(spark):
         assert errors["mae"][r["model"]] <= errors["rmse"][r["model"]]
     with pytest.raises(ValueError):
         model_jobs.errors_by_metric(spark, root, ["mape"])
+
+
+def test_interrupted_save_is_not_taken_for_a_model(spark):
+    root = tables_dir("sf0.001")
+    path = model_jobs.saved_sentiment_model(spark, root)
+    base = path.rsplit("/", 2)[0]
+    spark.range(1).write.parquet(f"{base}/run=99999999T000000-unfinished/model")
+    assert model_jobs.saved_sentiment_model(spark, root) == path
+    assert PipelineModel.load(path).stages

@@ -322,15 +322,19 @@ def _fingerprint() -> F.Column:
 
 
 def saved_sentiment_model(spark: SparkSession, root: str) -> str:
-    """Path of the sentiment model fitted on ``root``'s training rows, saving it once."""
-    path = f"{job_dir(spark, 'models')}/sentiment-{_digest(root, SEED)}"
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
+    """Path of the sentiment model fitted on ``root``'s training rows, saving it once.
+
+    A marker table is written after the model, so a save that was interrupted is
+    never taken for a model; the next call saves anew in a folder of its own.
+    """
+    base = f"{job_dir(spark, 'models')}/sentiment-{_digest(root, SEED)}"
+    saved = runs.latest_run(spark, base, part="complete")
+    if saved is None:
         _, model = _sentiment(spark, root)
-        model.write().save(path)
-    return path
+        saved = runs.fresh_run(base)
+        model.write().save(f"{saved}/model")
+        spark.range(1).write.parquet(f"{saved}/complete")
+    return f"{saved}/model"
 
 
 SCORE_SCHEMA = T.StructType([
