@@ -48,26 +48,24 @@ def set_key(shingles: np.ndarray) -> int:
     return int(hashing.mix(both + np.arange(2, dtype=np.uint64)).sum(dtype=np.uint64).view(np.int64))
 
 
-def _describe(batches):
-    for batch in batches:
-        for part in hashing.slices(batch):
-            sets = shingle_sets(part)
-            yield pa.RecordBatch.from_arrays([part.column("key"), pa.array([len(s) for s in sets], pa.int64()),
-                                              pa.array([set_key(s) for s in sets], pa.int64())], names=["key", "n", "set"])
-
-
-def _repeated(batches):
-    """Shingles that stand in more than one set of a stretch of the input, with their counts."""
+def _survey(batches):
+    """A row for each text's set, and one for each shingle that stands in more than one set of a stretch of the input."""
     held, size = [], 0
 
+    def rows(**columns):
+        n = len(columns["n"])
+        return pa.RecordBatch.from_arrays([pa.array(columns[c], pa.int64()) if c in columns else pa.nulls(n, pa.int64())
+                                           for c in ("key", "n", "set", "shingle")], names=["key", "n", "set", "shingle"])
+
     def counted():
         terms, counts = np.unique(np.concatenate(held), return_counts=True)
         many = counts > 1
-        return pa.RecordBatch.from_arrays([pa.array(terms[many].view(np.int64)), pa.array(counts[many])], names=["shingle", "n"])
+        return rows(n=counts[many], shingle=terms[many].view(np.int64))
 
     for batch in batches:
         for part in hashing.slices(batch):
             sets = shingle_sets(part)
+            yield rows(key=part.column("key"), n=[len(s) for s in sets], set=[set_key(s) for s in sets])
             held.extend(sets)
             size += sum(map(len, sets))
             if size > BUFFERED_SHINGLES:
@@ -77,13 +75,13 @@ def _repeated(batches):
         yield counted()
 
 
-def common_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def common_shingles(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Shingles known to stand in many sets, sorted, and their counts.
 
     They only set the order in which shingles are indexed; any order gives the
     same links, so the list may be cut at a fixed length.
     """
-    rows = (texts.select("text").mapInArrow(_repeated, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    rows = (counts.groupBy("shingle").agg(F.sum("n").alias("n"))
             .where(F.col("n") >= COMMON_FROM).orderBy(F.desc("n"), "shingle").limit(COMMON_TERMS).toArrow())
     terms = rows.column("shingle").to_numpy().view(np.uint64)
     order = np.argsort(terms)
@@ -168,6 +166,19 @@ def _side(df: DataFrame, name: str) -> DataFrame:
                      F.col("component").alias(f"component_{name}"))
 
 
+def _near_groups(links: DataFrame) -> DataFrame:
+    """A set reachable from each linked set, by two looks at its neighbours.
+
+    Sets with the same answer are in one component.  Most sets link with the
+    pivot that comes first by hash, so nearly all of a component agree on it.
+    """
+    first = F.struct(F.xxhash64("b", F.lit(0)), F.col("b").alias("set"))
+    both = links.select("a", "b").union(links.select("b", "a")).union(links.selectExpr("a", "a")).union(links.selectExpr("b", "b"))
+    seen = both.groupBy("a").agg(F.min(first).alias("seen"))
+    return (both.join(seen.withColumnRenamed("a", "b"), "b").groupBy("a").agg(F.min("seen").alias("seen"))
+            .select(F.col("a").alias("node"), F.col("seen.set").alias("component")))
+
+
 def _open_lists(lists: DataFrame, groups: DataFrame) -> DataFrame:
     """The lists that hold sets of more than one group, with each set's group and the list's largest group."""
     state = (lists.join(groups.withColumnRenamed("node", "set"), "set", "left")
@@ -199,17 +210,17 @@ def link_sets(lists: DataFrame, texts: DataFrame, members: DataFrame) -> DataFra
         if compared is not None:
             pairs = _without_bounded(pairs.join(compared, ["a", "b"], "left_anti"), compared)
         found = _compare(pairs, texts, members)
-        compared = found if compared is None else persisted(compared.union(found))
-        groups = persisted(connected_components(compared.where(_NEEDED)))
+        compared = found if compared is None else compared.union(found)
         if last:
-            return groups
-        state = _open_lists(state.select("shingle", "set", "n", "place"), groups)
+            break
+        state = _open_lists(state.select("shingle", "set", "n", "place"), _near_groups(compared.where(_NEEDED)))
         before = work
         rows, work = state.agg(F.count("*"), F.coalesce(F.sum(F.col("n_all") - F.col("n_most")), F.lit(0))).first()
         if not rows:
-            return groups
+            break
         if before is not None and work > SLOW * before:
             work = 0
+    return persisted(connected_components(compared.where(_NEEDED)))
 
 
 def _without_bounded(pairs: DataFrame, compared: DataFrame) -> DataFrame:
@@ -234,8 +245,10 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     linked with nothing.
     """
     texts = docs.select(row_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
-    members = persisted(texts.mapInArrow(_describe, "key long, n long, set long"))
-    index = texts.select("text").mapInArrow(_prefixes(common_shingles(texts)), "shingle long, set long, n int, place int")
+    survey = persisted(texts.mapInArrow(_survey, "key long, n long, set long, shingle long"))
+    members = survey.where("shingle IS NULL").select("key", "n", "set")
+    common = common_shingles(survey.where("shingle IS NOT NULL"))
+    index = texts.select("text").mapInArrow(_prefixes(common), "shingle long, set long, n int, place int")
     near = "PARTITION BY shingle ORDER BY n, set"
     lists = persisted(index.selectExpr("*", f"lag(n) OVER ({near}) AS smaller", f"lead(n) OVER ({near}) AS larger")
                       .where(f"{PERCENT} * n <= 100 * smaller OR {PERCENT} * larger <= 100 * n")
