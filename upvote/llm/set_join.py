@@ -7,13 +7,14 @@ that two linked sets always meet in an index list.  Lists are searched with
 skipping:
 
 * blocks of sets whose size or place in the list rules a link out are passed over;
-* a pivot set is compared with the sets of its list first.  Sets similar to one
-  pivot are in one group by that answer, and need no comparison with each other;
+* a few pivot sets are compared with the sets of their list first.  Sets similar to
+  one pivot are in one group by that answer, and need no comparison with each other;
 * sets still apart after some pivots are compared one by one, except where
   their known overlaps with a shared pivot already bound their own too low.
 
-So a group of n near copies costs comparisons in proportion to n, and no link
-between groups is lost.
+A group of n near copies costs comparisons in proportion to n as long as its sets
+are similar to some pivot.  Sets that link with few others are compared one by
+one, so that no link between groups is lost; many of them in one list are slow.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ COMMON_FROM = 16
 COMMON_TERMS = 500_000
 BUFFERED_SHINGLES = 2_000_000
 PAIRS_PER_ROW = 4
+PIVOTS = 8
 SLOW = 0.7
 
 
@@ -203,8 +205,9 @@ def link_sets(lists: DataFrame, texts: DataFrame, members: DataFrame) -> DataFra
             left = _side(state.where("component <> most"), "a")
         else:
             block = F.floor(F.log("n") / F.log(F.lit(100 / PERCENT)))
-            pivot = (state.groupBy("shingle", block.alias("block"))
-                     .agg(F.min_by(F.struct("set", "n", "place", "component"), F.xxhash64("set", F.lit(work or 0))).alias("p")))
+            order = F.xxhash64("set", F.lit(work or 0))
+            pivot = (state.groupBy("shingle", block.alias("block"), F.pmod(order, F.lit(PIVOTS)).alias("slot"))
+                     .agg(F.min_by(F.struct("set", "n", "place", "component"), order).alias("p")))
             left = _side(pivot.select("shingle", "p.*"), "a")
         pairs = _ordered(left.join(_side(state, "b"), "shingle").where("component_a <> component_b").where(_POSSIBLE))
         if compared is not None:
