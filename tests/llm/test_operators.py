@@ -94,6 +94,26 @@ def test_license_notice_found_in_any_place(spark, docs):
     assert [(r.doc_id, r.license) for r in licenses.scan_licenses(rows).collect()] == [(60, "Apache-2.0")]
 
 
+def test_versions_short_notices_and_full_texts_of_licenses(spark):
+    around = "some words before %s and some words after it"
+    gpl = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU %sGeneral Public License as published by the Free Software Foundation; either version %s of the License, or (at your option) any later version."
+    texts = [around % "This work is licensed under the GNU General Public License, version 2.", around % "This work is licensed under the GNU General Public License, version 4.",
+             around % "SPDX-License-Identifier: MIT", around % "All rights reserved.", gpl % ("", "2"), gpl % ("Affero ", "3"),
+             "one two " * 3000 + licenses.license_texts()["LGPL-2.1-text"][0], "Licensed under CC BY-SA 4.0."]
+    found = {}
+    for r in licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect():
+        found.setdefault(r.doc_id, set()).add(r.license)
+    assert "LGPL-2.1-text" in found[6] and "LGPL-2.0-text" not in found.pop(6)
+    assert found == {0: {"GPL-2.0"}, 2: {"SPDX-MIT"}, 3: {"All-rights-reserved"}, 4: {"GPL-notice", "GPL-2.0-or-later"},
+                     5: {"AGPL-notice", "AGPL-3.0-or-later"}, 7: {"CC-BY-SA-4.0"}}
+
+
+def test_every_notice_holds_its_own_phrases():
+    for index in licenses._indexes(licenses.NOTICES | licenses.license_texts()):
+        for name, shingles in index.notices.items():
+            assert np.isin(index.required[name], shingles).all(), name
+
+
 def test_grammar_marks_negated_quoted_and_aimed_insults():
     assert toxicity.GRAMMAR.rewrite("xIx") == "xIx"
     assert toxicity.GRAMMAR.rewrite("NxI") == "Nxn"
