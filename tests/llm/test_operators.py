@@ -68,6 +68,18 @@ def test_repeated_paragraphs_go_and_first_stays(spark):
     assert {r.doc_id: r.text for r in out} == {1: rows[0][1], 2: own[1], 3: "", 4: own[2], 5: None, 6: ""}
 
 
+def test_repeats_in_short_lines_and_inside_long_lines_go(spark):
+    rng = random.Random(12)
+    lines = [" ".join(words(rng, 8)) for _ in range(40)]
+    said = [" ".join(words(rng, 9)) + "." for _ in range(40)]
+    own = [" ".join(words(rng, 60)) + "." for _ in range(4)]
+    rows = [(1, "\n".join([own[0], *lines])), (2, "\n".join([own[2][::-1], *lines, own[3][::-1]])), (3, " ".join([own[1], *said])), (4, " ".join([own[2], *said, own[3]]) + "\nend")]
+    out = {r.doc_id: r.text for r in paragraphs.drop_repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert (out[1], out[3]) == (rows[0][1], rows[2][1])
+    assert out[2] == f"{own[2][::-1]}\n{own[3][::-1]}"
+    assert sum(x in out[4] for x in said) < 16 and own[2] in out[4] and own[3] in out[4] and out[4].endswith("\nend")
+
+
 def test_benchmark_item_found_inside_long_text(spark, docs):
     rng = random.Random(8)
     item = words(rng, 30)

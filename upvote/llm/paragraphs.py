@@ -1,10 +1,13 @@
-"""Remove paragraphs that repeat across documents, exactly or nearly.
-
-Every line of enough words is a paragraph.  Its MinHash bands are tuned for
-recall: two paragraphs with a similarity of 0.8 share at least one of the
-bands in all but five cases in a million.  Paragraphs that share a band are
-compared by the exact similarity of their five-word shingles, and linked ones
-form components.  The first paragraph of each component stays.
+"""Remove passages that repeat across documents, exactly or nearly.
+
+A line of enough words is a passage, and so is a run of shorter lines.  Both
+are also cut into smaller passages at ends of sentences or short lines.  Where to
+cut follows from the words nearby alone, so a text is cut alike wherever it
+stands.  The MinHash bands of a passage are tuned for recall: two passages with a
+similarity of 0.8 share at least one of the bands in all but five cases in a
+million.  Passages that share a band are compared by the exact similarity of
+their five-word shingles, and linked ones form components.  The first passage
+of each component stays; whole lines and smaller passages are counted apart.
 """
 
 from __future__ import annotations
@@ -25,31 +28,94 @@ BAND_ROWS = 2
 _SALTS = hashing.mix(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64))
 
 
-def _paragraphs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """One row per line long enough to hold the words: ``doc``, ``place``, ``key`` and ``text``."""
-    return (docs.select(row_key(id_col, text_col).alias("doc"), F.posexplode(F.split(text_col, "\n")).alias("place", "text"))
-            .where(F.length("text") >= 2 * LEAST_WORDS - 1)
-            .select("doc", "place", F.xxhash64("doc", "place").alias("key"), "text"))
+# Text is split before and after line ends, and after sentences.
+_PIECE_ENDS = r"(?=\n)|(?<=\n)|(?<=[.!?]\s)(?!\n)|(?<=[\u3002\uff01\uff1f])"
+_SLICE_ROWS = 256
+
 
+def _cuts(block: np.ndarray, words: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Whether a passage ends after each piece: its value is the least within the passage length, and its block goes on."""
+    end = np.cumsum(words)
+    last = np.append(block[1:] != block[:-1], True)
+    edges = np.flatnonzero(last)
+    size = np.diff(edges, prepend=-1)
+    stop = np.repeat(end[edges], size)
+    start = np.repeat(np.concatenate(([0], end[edges][:-1])), size)
+    cut = (end - start >= LEAST_WORDS) & (stop - end >= LEAST_WORDS)
+    rival = cut.copy()
+    for k in range(1, min(LEAST_WORDS, len(end))):
+        near = (end[k:] - end[:-k] < LEAST_WORDS) & (block[k:] == block[:-k]) & rival[k:] & rival[:-k]
+        cut[k:] &= ~(near & (values[:-k] <= values[k:]))
+        cut[:-k] &= ~(near & (values[k:] < values[:-k]))
+    return cut | last
 
-def _enough(part: pa.RecordBatch) -> np.ndarray:
-    _, rows = hashing.word_hashes(part.column("text"))
-    return np.diff(rows) >= LEAST_WORDS
+
+def _passages(batches):
+    """Passages of each text: first and last piece, whether it is a whole line and whether it is one not cut further."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, _SLICE_ROWS):
+            part = batch.slice(at, _SLICE_ROWS)
+            lists = part.column("pieces")
+            texts = lists.flatten()
+            sizes = lists.value_lengths().fill_null(0).to_numpy()
+            row = np.repeat(np.arange(len(sizes)), sizes)
+            place = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            raw, offsets = hashing.text_bytes(texts)
+            hashes, rows = hashing.word_hashes(texts)
+            words = np.diff(rows)
+            held = np.flatnonzero(words)
+            if not len(held):
+                continue
+            newline = (np.diff(offsets) == 1) & (np.append(raw, 0)[offsets[:-1]] == 10)
+            line = np.cumsum(newline | (place == 0))[held]
+            long = np.bincount(line, words[held])[line] >= LEAST_WORDS
+            fresh = np.append(True, (row[held][1:] != row[held][:-1]) | (line[1:] != line[:-1]) & (long[1:] | long[:-1]))
+            block = np.cumsum(fresh) - 1
+            enough = np.bincount(block, words[held])[block] >= LEAST_WORDS
+            held, block, long = held[enough], block[enough], long[enough]
+            if not len(held):
+                continue
+            sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes)))
+            ends = np.flatnonzero(_cuts(block, words[held], hashing.mix(sums[rows[held + 1]] - sums[rows[held]])))
+            starts = np.concatenate(([0], ends[:-1] + 1))
+            edges = np.flatnonzero(np.append(block[1:] != block[:-1], True))
+            heads = np.concatenate(([0], edges[:-1] + 1))
+            single = np.isin(starts, heads) & np.isin(ends, edges)
+            more = long[heads] & ~np.isin(heads, starts[single])
+            first = held[np.concatenate((starts, heads[more]))]
+            last = held[np.concatenate((ends, edges[more]))]
+            whole = np.concatenate((single & long[starts], np.ones(more.sum(), bool)))
+            small = np.concatenate((np.ones(len(starts), bool), np.zeros(more.sum(), bool)))
+            after = np.minimum(last + 1, len(row) - 1)
+            opens = (place[first] == 0) | newline[first - 1]
+            last = np.where(opens & newline[after] & (row[after] == row[last]), after, last)
+            data = raw.tobytes()
+            text = pa.array([data[i:j] for i, j in zip(offsets[first], offsets[last + 1])], pa.binary()).cast(pa.string())
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc").take(pa.array(row[first])), pa.array(place[first].astype(np.int32)), pa.array(place[last].astype(np.int32)),
+                 pa.array(whole), pa.array(small), text], names=["doc", "place", "last", "whole", "small", "text"])
+
+
+def _paragraphs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """One row per passage: ``doc``, ``place`` and ``last`` (its pieces), ``whole``, ``small``, ``key`` and ``text``."""
+    return (docs.where(F.length(text_col) >= 2 * LEAST_WORDS - 1)
+            .select(row_key(id_col, text_col).alias("doc"), F.split(text_col, _PIECE_ENDS).alias("pieces"))
+            .mapInArrow(_passages, "doc long, place int, last int, whole boolean, small boolean, text string")
+            .withColumn("key", F.xxhash64("doc", "place", "last")))
 
 
 def _describe(batches):
     for batch in batches:
         for part in hashing.slices(batch):
-            part = part.filter(pa.array(_enough(part)))
+            kept = ["doc", "place", "last", "whole", "small", "key"]
             sets = shingle_sets(part)
-            yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("doc", "place", "key")), pa.array([len(s) for s in sets], pa.int32()),
-                                              pa.array([set_key(s) for s in sets], pa.int64())], names=["doc", "place", "key", "n", "set"])
+            yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), pa.array([set_key(s) for s in sets], pa.int64())], names=[*kept, "set"])
 
 
 def _bands(batches):
     for batch in batches:
         for part in hashing.slices(batch):
-            sets = {set_key(s): s for s in shingle_sets(part.filter(pa.array(_enough(part))))}
+            sets = {set_key(s): s for s in shingle_sets(part)}
             if not sets:
                 continue
             sizes = np.array([len(s) for s in sets.values()])
@@ -65,9 +131,9 @@ def _bands(batches):
 
 
 def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Paragraphs to remove: ``doc`` (see ``row_key``) and ``place``, the line's number from 0."""
+    """Passages to remove: ``doc`` (see ``row_key``), ``place`` and ``last``, the numbers of its first and last piece."""
     lines = _paragraphs(docs, id_col, text_col)
-    members = persisted(lines.mapInArrow(_describe, "doc long, place int, key long, n int, set long"))
+    members = persisted(lines.mapInArrow(_describe, "doc long, place int, last int, whole boolean, small boolean, key long, set long"))
     near = "PARTITION BY shingle ORDER BY n, set"
     lists = persisted(lines.select("text").mapInArrow(_bands, "shingle long, set long, n int")
                       .selectExpr("*", f"lag(n) OVER ({near}) AS smaller", f"lead(n) OVER ({near}) AS larger")
@@ -75,24 +141,28 @@ def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                       .select("shingle", "set", "n", F.lit(0).alias("place")).distinct())
     groups = link_sets(lists, lines.select("key", "text"), members.select("key", "set"))
     classed = persisted(members.join(groups.select(F.col("node").alias("set"), F.col("component").alias("class")), "set", "left")
-                        .select("doc", "place", F.coalesce("class", "set").alias("class")))
-    first = classed.groupBy("class").agg(F.min(F.struct("doc", "place")).alias("first"))
-    return classed.join(first, "class").where(F.struct("doc", "place") != F.col("first")).select("doc", "place").distinct()
+                        .select("doc", "place", "last", F.coalesce("class", "set").alias("class"),
+                                F.explode(F.array_compact(F.array(F.when(F.col("whole"), 1), F.when(F.col("small"), 0)))).alias("level")))
+    first = classed.groupBy("class", "level").agg(F.min(F.struct("doc", "place")).alias("first"))
+    return classed.join(first, ["class", "level"]).where(F.struct("doc", "place") != F.col("first")).select("doc", "place", "last").distinct()
 
 
 def drop_repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                              removed_col: str = "n_removed") -> DataFrame:
-    """``docs`` with every paragraph that an earlier one repeats taken out of the text.
+    """``docs`` with every passage that repeats an earlier one taken out of the text.
 
     Documents are in the order of their ids.  All rows stay, in all columns, with the
-    number of lines removed added (an existing column of that name is
+    number of sentences and lines removed added (an existing column of that name is
     replaced); a text of nothing but repeats becomes empty.  Null, empty and
     short texts are unchanged.  Rows that repeat both id and text count as one.
     """
-    places = (persisted(repeated_paragraphs(docs, id_col, text_col)).groupBy("doc").agg(F.collect_set("place").alias("_places"))
-              .withColumnRenamed("doc", "_key"))
-    kept = F.concat_ws("\n", F.filter(F.split(text_col, "\n"), lambda line, i: ~F.array_contains("_places", i)))
+    places = (persisted(repeated_paragraphs(docs, id_col, text_col)).groupBy("doc")
+              .agg(F.array_distinct(F.flatten(F.collect_list(F.sequence("place", "last")))).alias("_places")).withColumnRenamed("doc", "_key"))
+    pieces = F.split(text_col, _PIECE_ENDS)
+    kept = F.concat_ws("", F.filter(pieces, lambda piece, i: ~F.array_contains("_places", i)))
+    kept = F.when(F.array_contains("_places", F.size(pieces) - 1), F.regexp_replace(kept, r"\n\z", "")).otherwise(kept)
+    removed = F.size(F.filter(pieces, lambda piece, i: F.array_contains("_places", i) & (piece != "\n")))
     return (docs.drop(removed_col).withColumn("_key", row_key(id_col, text_col)).join(broadcast_small(places), "_key", "left")
             .withColumns({text_col: F.when(F.col("_places").isNull(), F.col(text_col)).otherwise(kept),
-                          removed_col: F.when(F.col("_places").isNull(), 0).otherwise(F.size("_places"))})
+                          removed_col: F.when(F.col("_places").isNull(), 0).otherwise(removed)})
             .drop("_key", "_places"))
