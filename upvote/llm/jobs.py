@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from upvote.llm import decontamination, language, language_model, licenses, neighbors, paragraphs, pieces, set_join, urls
+from upvote.llm import (collocations, decontamination, language, language_model, licenses, neighbors, paragraphs, pieces, set_join, sharding,
+                        urls)
 from upvote.llm import toxicity as tox
 
 URL_RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
@@ -97,3 +98,16 @@ def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents").where("doc_id IS NOT NULL")
     scored = language_model.score_texts(docs, fold("doc_id", 10) != 0).withColumnRenamed("key", "doc_id")
     return scored.select("doc_id", (fold("doc_id", 10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def shuffled_documents(spark: SparkSession, tables_dir: str, shards: int = 24) -> DataFrame:
+    """Shard and slot of every document in a uniform shuffle, with the size and checksum of the text that went there."""
+    text = F.coalesce("text", F.lit(""))
+    return (sharding.shuffle_into_shards(_table(spark, tables_dir, "documents").select("doc_id", "text"), shards)
+            .select("doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+                    F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")))
+
+
+def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Best-scored phrases of each language's documents."""
+    return collocations.collocations(_table(spark, tables_dir, "documents"))
