@@ -28,8 +28,8 @@ SAMPLE = 0.2
 # The sample proposes phrases that occur there a quarter as often as one just frequent enough would on average.
 SAMPLE_SHARE = 0.25
 MOST_BITS = 1 << 28
-SLICE_BYTES = 4 << 20
-MOST_TALLIES = 4_000_000
+SLICE_BYTES = 1 << 20
+MOST_TALLIES = 1_000_000
 
 TALLY = "phrase long, n long"
 HEADS = [f"head{k}" for k in range(1, MOST_WORDS)]

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from upvote.llm import (collocations, decontamination, language, language_model, licenses, neighbors, paragraphs, pieces, set_join, sharding,
-                        urls)
+from upvote.llm import (collocations, decontamination, hard_negatives, language, language_model, licenses, neighbors, paragraphs, pieces, set_join,
+                        sharding, urls)
 from upvote.llm import toxicity as tox
 
 URL_RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
@@ -111,3 +111,13 @@ def shuffled_documents(spark: SparkSession, tables_dir: str, shards: int = 24) -
 def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Best-scored phrases of each language's documents."""
     return collocations.collocations(_table(spark, tables_dir, "documents"))
+
+
+def embedding_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth vector, in whole 256ths; every seventh label counts as the next one."""
+    vectors = (_table(spark, tables_dir, "embeddings")
+               .withColumn("label", F.expr("CASE WHEN vec_id % 7 = 0 THEN (label + 1) % 10 ELSE label END"))
+               .withColumn("embedding", F.expr("transform(embedding, x -> double(floor(256 * double(x))))")))
+    mined = hard_negatives.mine_hard_negatives(vectors, F.col("vec_id") % 100 == 0)
+    return mined.select("anchor_id", "positive_id", "rank", "negative_id", F.col("positive_score").cast("long").alias("positive_score"),
+                        F.col("negative_score").cast("long").alias("negative_score"))

@@ -14,7 +14,6 @@ row of its own partition and a task that is run again draws the same one.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -24,36 +23,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-RUN_ROWS = 1_000_000
+RUN_ROWS = 250_000
 # numpy draws from urns of up to this many balls.
 URN = 10 ** 9
 
 
-def hypergeometric(rng: np.random.Generator, good: int, bad: int, drawn: int) -> int:
-    """How many of ``drawn`` balls are good, from an urn of any size."""
-    if good + bad < URN:
-        return int(rng.hypergeometric(good, bad, drawn)) if drawn else 0
-    low, high = max(0, drawn - bad), min(good, drawn)
-    total = good + bad
-    mean = drawn * good / total
-    spread = math.sqrt(mean * (bad / total) * ((total - drawn) / (total - 1)))
-    k = np.arange(max(low, math.floor(mean - 12 * spread) - 12), min(high, math.ceil(mean + 12 * spread) + 12) + 1, dtype=np.float64)
-    steps = np.log(good - k[:-1]) + np.log(drawn - k[:-1]) - np.log(k[1:]) - np.log(bad - drawn + k[1:])
-    weight = np.concatenate(([0.0], np.cumsum(steps)))
-    chance = np.cumsum(np.exp(weight - weight.max()))
-    return int(k[np.searchsorted(chance, rng.random() * chance[-1], side="right")])
-
-
 def split_counts(rng: np.random.Generator, counts: np.ndarray, drawn: int) -> np.ndarray:
-    """Counts by run of ``drawn`` rows taken at random from ``counts`` rows by run."""
-    if counts.sum() < URN:
+    """Counts by run of ``drawn`` rows taken at random from ``counts`` rows by run.
+
+    From a large urn each row is first taken on its own with the right chance;
+    then as many rows as are too many or too few, chosen at random, change sides.
+    """
+    total = int(counts.sum())
+    if total < URN:
         return rng.multivariate_hypergeometric(counts, drawn, method="marginals")
-    taken, left = np.zeros_like(counts), int(counts.sum())
-    for i, good in enumerate(counts.tolist()):
-        left -= good
-        taken[i] = hypergeometric(rng, good, left, drawn)
-        drawn -= int(taken[i])
-    return taken
+    taken = rng.binomial(counts, drawn / total)
+    over = int(taken.sum()) - drawn
+    pool = np.cumsum(taken if over > 0 else counts - taken)
+    chosen = np.zeros(0, np.int64)
+    while len(chosen) < abs(over):
+        more = np.concatenate((chosen, rng.integers(0, pool[-1], 2 * abs(over))))
+        chosen = more[np.sort(np.unique(more, return_index=True)[1])]
+    changed = np.bincount(np.searchsorted(pool, chosen[:abs(over)], side="right"), minlength=len(counts))
+    return taken - np.sign(over) * changed
 
 
 def partition_counts(rows: Sequence[int], runs: np.ndarray, partition: int, seed: int) -> np.ndarray:
