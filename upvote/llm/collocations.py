@@ -208,8 +208,8 @@ def _not_in(bitmap: np.ndarray):
 
 
 def _bits(phrases: DataFrame) -> int:
-    """Size of a bitmap with 16 bits or more for each phrase, as far as the bound allows."""
-    return 1 << min(max(phrases.count() * 16, 1 << 18) - 1, MOST_BITS - 1).bit_length()
+    """Size of a bitmap with 64 bits or more for each phrase, as far as the bound allows."""
+    return 1 << min(max(phrases.count() * 64, 1 << 24) - 1, MOST_BITS - 1).bit_length()
 
 
 
