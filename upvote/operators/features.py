@@ -74,6 +74,14 @@ def _by_text(df: DataFrame, lexicons: Lexicons, text: str) -> DataFrame:
     return with_text_features(rows, text).join(feats, TEXT_ID).select(*columns)
 
 
+def with_text_sentiment(df: DataFrame, lexicons: Lexicons, text: str = "text") -> DataFrame:
+    """``df`` with the four sentiment scores, worked out once per distinct text."""
+    rows = df.withColumn(TEXT_ID, F.md5(F.coalesce(F.col(text), F.lit(""))))
+    texts = with_text_features(rows.groupBy(TEXT_ID).agg(F.first(text).alias("text")))
+    scores = with_sentiment_scores(texts.select(TEXT_ID, "words"), TEXT_ID, lexicons, "words", SCORE_COLUMNS)
+    return rows.join(scores, TEXT_ID).select(*df.columns, *SCORE_COLUMNS)
+
+
 def score_vector(df: DataFrame) -> DataFrame:
     """``[neg, neu, pos, compound]`` as doubles in an array column ``scores``."""
     return df.withColumn("scores", F.array(*[F.col(c).cast("double") for c in SCORE_COLUMNS]))

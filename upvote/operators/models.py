@@ -82,12 +82,13 @@ def indexer(max_categories: int = DEFAULT_MAX_CATEGORIES, input_col: str = "feat
 
 
 def sentiment_estimator(model="RandomForest", max_categories: int = DEFAULT_MAX_CATEGORIES,
-                        seed: int = DEFAULT_SEED, label_col: str = "label") -> Pipeline:
-    """Assembler -> indexer -> regressor over rows that carry the nine features."""
+                        seed: int = DEFAULT_SEED, label_col: str = "label",
+                        columns: Sequence[str] = MODEL_FEATURES) -> Pipeline:
+    """Assembler -> indexer -> regressor over rows that carry the feature columns."""
     reg = regressor(model, "indexed", label_col, seed)
     if isinstance(model, Estimator):
         reg = _with_io(reg, "indexed", label_col)
-    return Pipeline(stages=[assembler(), indexer(max_categories), reg])
+    return Pipeline(stages=[assembler(columns), indexer(max_categories), reg])
 
 
 def topic_estimator(model="RandomForest", vocab_size: int = DEFAULT_VOCAB_SIZE,

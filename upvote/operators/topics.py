@@ -47,6 +47,21 @@ def term_statistics(df: DataFrame, terms: str = "terms") -> DataFrame:
               .agg(F.sum("occ").cast("bigint").alias("total"), F.sum("doc").cast("bigint").alias("df")))
 
 
+def term_usefulness(df: DataFrame, votes: str = "useful", terms: str = "terms", min_df: int = DEFAULT_MIN_DF) -> DataFrame:
+    """``term, reviews, avg_useful_with, avg_useful_without`` of every term in at least ``min_df`` rows.
+
+    What the rows without a term add up to is the total less the rows with it,
+    so one count per term is enough for a vocabulary of any size.
+    """
+    total = df.agg(F.struct(F.count("*").alias("n"), F.sum(votes).alias("votes"))).scalar()
+    stats = (df.select(F.explode(F.array_distinct(terms)).alias("term"), F.col(votes).alias("_votes"))
+               .groupBy("term").agg(F.count("*").alias("reviews"), F.sum("_votes").alias("_votes"))
+               .where(F.col("reviews") >= min_df).withColumn("_all", total))
+    others = F.col("_all.n") - F.col("reviews")
+    return stats.select("term", "reviews", (F.col("_votes") / F.col("reviews")).alias("avg_useful_with"),
+                        F.when(others > 0, (F.col("_all.votes") - F.col("_votes")) / others).alias("avg_useful_without"))
+
+
 def vocabulary_table(df: DataFrame, terms: str = "terms", vocab_size: int = DEFAULT_VOCAB_SIZE,
                      min_df: int = DEFAULT_MIN_DF) -> DataFrame:
     """``term, idx, total, df`` of the kept vocabulary.

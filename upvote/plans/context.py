@@ -17,7 +17,7 @@ from upvote.functions.hashing import split_bucket
 from upvote.operators.features import with_sentiment_features
 from upvote.operators.lexicons import Lexicons
 from upvote.operators.reviews import labelled, latest_versions, with_split
-from upvote.sources.tables import read_reviews, read_table
+from upvote.sources.tables import TEXT_VERSION_ORDER, read_reviews, read_table
 
 TRAIN_PERCENT = 70
 SPLIT_SEED = 111
@@ -47,6 +47,10 @@ class ReviewData:
         """One current version per review_id (null labels kept)."""
         return latest_versions(self.reviews())
 
+    def current_by_text(self) -> DataFrame:
+        """One current version per review_id, where equal votes are decided by the text."""
+        return latest_versions(self.reviews(), order=TEXT_VERSION_ORDER)
+
     def labelled(self) -> DataFrame:
         """Current versions with ``label`` = useful as double, unlabelled rows dropped."""
         return labelled(self.current())

@@ -26,6 +26,7 @@ from upvote.operators import evaluation as ev
 from upvote.operators import models as md
 from upvote.operators import ranking
 from upvote.operators.features import MODEL_FEATURES, with_sentiment_features
+from upvote.operators.text_models import SentimentFeatures, TopicTerms, raw_text_model
 from upvote.operators.topics import topic_terms
 from upvote.plans.context import ReviewData
 from upvote.sources import runs
@@ -67,7 +68,8 @@ class SentimentRows:
 
     def __init__(self, spark: SparkSession, root: str):
         self.data = ReviewData(spark, root)
-        self.rows = self.data.labelled_features().persist(StorageLevel.MEMORY_AND_DISK)
+        rows = self.data.labelled_features().select("review_id", "business_id", "label", *MODEL_FEATURES)
+        self.rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         self.train, self.test = self.data.split(self.rows)
 
     def fit(self, model="RandomForest", max_categories: int = md.DEFAULT_MAX_CATEGORIES,
@@ -85,7 +87,7 @@ class TopicRows:
 
     def __init__(self, spark: SparkSession, root: str):
         self.data = ReviewData(spark, root)
-        rows = self.data.labelled().withColumn("terms", topic_terms("text"))
+        rows = self.data.labelled().select("review_id", "business_id", "label", topic_terms("text").alias("terms"))
         self.rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         self.train, self.test = self.data.split(self.rows)
 
@@ -103,6 +105,11 @@ def _sentiment(spark, root) -> tuple[SentimentRows, PipelineModel]:
     return rows, _memo(spark, root, "sentiment-model", rows.fit)
 
 
+def fitted_sentiment_model(spark: SparkSession, root: str) -> PipelineModel:
+    """The sentiment model of ``root``'s training rows, fitted once a session."""
+    return _sentiment(spark, root)[1]
+
+
 def _sentiment_cv(spark, root):
     rows = _memo(spark, root, "sentiment-rows", lambda: SentimentRows(spark, root))
     return rows, _memo(spark, root, "sentiment-cv", rows.tune)
@@ -321,22 +328,37 @@ def _fingerprint() -> F.Column:
     return F.xxhash64(*[F.col(c) for c in REVIEW_COLUMNS])
 
 
-def saved_sentiment_model(spark: SparkSession, root: str) -> str:
-    """Path of the sentiment model fitted on ``root``'s training rows, saving it once.
+def _saved_once(spark: SparkSession, root: str, name: str, fit) -> str:
+    """Path of the model that ``fit`` gives, saved by the first call.
 
     A marker table is written after the model, so a save that was interrupted is
     never taken for a model; the next call saves anew in a folder of its own.
     """
-    base = f"{job_dir(spark, 'models')}/sentiment-{_digest(root, SEED)}"
+    base = f"{job_dir(spark, 'models')}/{name}-{_digest(root, SEED)}"
     saved = runs.latest_run(spark, base, part="complete")
     if saved is None:
-        _, model = _sentiment(spark, root)
         saved = runs.fresh_run(base)
-        model.write().save(f"{saved}/model")
+        fit().write().save(f"{saved}/model")
         spark.range(1).write.parquet(f"{saved}/complete")
     return f"{saved}/model"
 
 
+def saved_sentiment_model(spark: SparkSession, root: str) -> str:
+    """Path of the sentiment model fitted on ``root``'s training rows, saving it once."""
+    return _saved_once(spark, root, "sentiment", lambda: _sentiment(spark, root)[1])
+
+
+def raw_text_sentiment_model(spark: SparkSession, root: str) -> PipelineModel:
+    """The sentiment model as saved with its word lists: it needs only a column ``text``."""
+    return PipelineModel.load(_saved_once(spark, root, "sentiment-text", lambda: raw_text_model(
+        SentimentFeatures(ReviewData(spark, root).lexicons()), _sentiment(spark, root)[1])))
+
+
+def raw_text_topic_model(spark: SparkSession, root: str) -> PipelineModel:
+    """The topic model as saved with its tokenizer: it needs only a column ``text``."""
+    return PipelineModel.load(_saved_once(spark, root, "topic-text", lambda: raw_text_model(TopicTerms(), _topic(spark, root)[1])))
+
+
 SCORE_SCHEMA = T.StructType([
     T.StructField("review_id", T.StringType()),
     T.StructField("useful", T.LongType()),

@@ -62,6 +62,9 @@ CURRENT_REVIEWS = f"""(SELECT {REVIEW_COLUMNS} FROM (
         text DESC NULLS LAST, date DESC NULLS LAST) AS _rn
     FROM reviews) WHERE _rn = 1)"""
 
+# The same with equal votes decided by the text.
+CURRENT_BY_TEXT = CURRENT_REVIEWS.replace("funny DESC NULLS LAST,", "funny DESC NULLS LAST, text DESC NULLS LAST,")
+
 LABELLED_REVIEWS = (f"(SELECT *, useful::DOUBLE AS label FROM {CURRENT_REVIEWS} "
                     f"WHERE useful IS NOT NULL)")
 

@@ -27,6 +27,12 @@ def vocabulary(spark: SparkSession, root: str, vocab_size: int = tp.DEFAULT_VOCA
     return tp.vocabulary_table(rows, "terms", vocab_size)
 
 
+def term_usefulness(spark: SparkSession, root: str) -> DataFrame:
+    """Mean useful votes of the current reviews with and without each term."""
+    rows = ReviewData(spark, root).current_by_text().where("useful IS NOT NULL")
+    return tp.term_usefulness(rows.select("useful", tp.topic_terms("text").alias("terms")))
+
+
 class _FittedTerms:
     """Vocabulary and IDF fitted on training rows, applied to every reviews row."""
 
@@ -110,6 +116,13 @@ def approx_vocabulary(spark: SparkSession, root: str, size: int = tp.DEFAULT_VOC
 
 
 # SQL statements (DuckDB) of what the exact term jobs return, for tests.
+TERM_USEFULNESS_SQL = f"""
+WITH kept AS (SELECT useful, list_distinct({_sql.TERMS}) AS terms FROM {_sql.CURRENT_BY_TEXT} WHERE useful IS NOT NULL),
+t AS (SELECT unnest(terms) AS term, useful FROM kept),
+g AS (SELECT count(*) AS n, sum(useful) AS votes FROM kept)
+SELECT term, count(*) AS reviews, avg(useful) AS avg_useful_with,
+       (any_value(g.votes) - sum(useful)) / nullif(any_value(g.n) - count(*), 0) AS avg_useful_without
+FROM t, g GROUP BY term HAVING count(*) >= 2"""
 _VOCABULARY = f"""
 t AS (SELECT row_number() OVER () AS rid, {_sql.TERMS} AS terms FROM reviews WHERE {_sql.IS_TRAIN}),
 occ AS (SELECT rid, unnest(terms) AS term FROM t),

@@ -28,6 +28,9 @@ REVIEW_COLUMNS = [f.name for f in REVIEW_SCHEMA.fields]
 # columns, nulls lowest, is the current one.
 REVIEW_VERSION_ORDER = ("useful", "cool", "funny")
 
+# The same with ties decided by the text, for jobs whose result depends on it.
+TEXT_VERSION_ORDER = (*REVIEW_VERSION_ORDER, "text")
+
 # Dataset name -> (table name, key column or None).
 DATASETS = {
     "review": ("reviews", "review_id"),
