@@ -20,7 +20,7 @@ from upvote.functions.hashing import (
     DEFAULT_TRAIN_PERCENT,
     split_bucket,
 )
-from upvote.sources.tables import REVIEW_VERSION_ORDER
+from upvote.sources.tables import REVIEW_COLUMNS, REVIEW_VERSION_ORDER
 
 
 def latest_versions(df: DataFrame, key: str = "review_id",
@@ -41,6 +41,23 @@ def latest_versions(df: DataFrame, key: str = "review_id",
     return best.select(*[F.col(key) if c == key else F.col(f"_v.{c}").alias(c) for c in cols])
 
 
+FINGERPRINT = "fingerprint"
+SCORED_VERSION_ORDER = (*REVIEW_VERSION_ORDER, FINGERPRINT)
+
+
+def with_fingerprint(reviews: DataFrame) -> DataFrame:
+    """Reviews with a hash of all their columns, which tells versions with equal votes apart."""
+    return reviews.withColumn(FINGERPRINT, F.xxhash64(*[F.col(c) for c in REVIEW_COLUMNS]))
+
+
+def fingerprinted_versions(reviews: DataFrame) -> DataFrame:
+    """One current version per review_id, where equal votes are decided by the fingerprint.
+
+    Tables that keep a review's scores or features, but not its text, can apply the same rule.
+    """
+    return latest_versions(with_fingerprint(reviews), order=SCORED_VERSION_ORDER)
+
+
 def labelled(df: DataFrame, label_source: str = "useful", label: str = "label") -> DataFrame:
     """Add ``label`` as the vote count in double precision and drop unlabelled rows."""
     return (df.withColumn(label, F.col(label_source).cast("double"))

@@ -26,6 +26,7 @@ from upvote.operators import evaluation as ev
 from upvote.operators import models as md
 from upvote.operators import ranking
 from upvote.operators.features import MODEL_FEATURES, with_sentiment_features
+from upvote.operators.reviews import FINGERPRINT, SCORED_VERSION_ORDER, fingerprinted_versions
 from upvote.operators.text_models import SentimentFeatures, TopicTerms, raw_text_model
 from upvote.operators.topics import topic_terms
 from upvote.plans.context import ReviewData
@@ -321,13 +322,6 @@ def recommend_by_topic_tuned(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------------------
 # Saved model, merged score and feature tables
 # --------------------------------------------------------------------------
-FINGERPRINT = "fingerprint"
-
-
-def _fingerprint() -> F.Column:
-    return F.xxhash64(*[F.col(c) for c in REVIEW_COLUMNS])
-
-
 def _saved_once(spark: SparkSession, root: str, name: str, fit) -> str:
     """Path of the model that ``fit`` gives, saved by the first call.
 
@@ -372,7 +366,7 @@ SCORE_SCHEMA = T.StructType([
 
 def score_table(spark: SparkSession, root: str) -> KeyedTable:
     return KeyedTable(spark, f"{job_dir(spark, 'batch_score_reviews')}/{_digest(root)}",
-                      "review_id", ("useful", "cool", "funny", FINGERPRINT), SCORE_SCHEMA)
+                      "review_id", SCORED_VERSION_ORDER, SCORE_SCHEMA)
 
 
 def _changed_versions(current: DataFrame, table: KeyedTable) -> DataFrame:
@@ -386,7 +380,7 @@ def batch_score_reviews(spark: SparkSession, root: str) -> DataFrame:
     data = ReviewData(spark, root)
     model = PipelineModel.load(saved_sentiment_model(spark, root))
     table = score_table(spark, root)
-    current = data.current().withColumn(FINGERPRINT, _fingerprint())
+    current = fingerprinted_versions(data.reviews())
     todo = _changed_versions(current, table)
     feats = with_sentiment_features(todo, data.lexicons(), key="review_id")
     table.write_batch(model.transform(feats), table.next_batch_id())
@@ -405,7 +399,7 @@ def recommendation_report(spark: SparkSession, root: str) -> DataFrame:
     data = ReviewData(spark, root)
     recs = recommend_all_reviews(spark, root)
     biz = data.table("businesses").select("business_id", "name", "city")
-    text = data.current().select("review_id", "text")
+    text = fingerprinted_versions(data.reviews()).select("review_id", "text")
     return (recs.join(biz, "business_id", "left").join(text, "review_id", "left")
                 .select("business_id", "name", "city", "review_id", "prediction", "text"))
 
@@ -423,15 +417,13 @@ STORE_SCHEMA = T.StructType([
 
 def feature_store(spark: SparkSession, root: str) -> KeyedTable:
     return KeyedTable(spark, f"{job_dir(spark, 'sentiment_feature_store')}/{_digest(root)}",
-                      "review_id", ("useful", "cool", "funny", FINGERPRINT), STORE_SCHEMA)
+                      "review_id", SCORED_VERSION_ORDER, STORE_SCHEMA)
 
 
 def update_feature_store(spark: SparkSession, reviews: DataFrame, lexicons,
                          store: KeyedTable) -> DataFrame:
     """Recompute features only for new or changed current versions and merge them."""
-    from upvote.operators.reviews import latest_versions
-
-    current = latest_versions(reviews).withColumn(FINGERPRINT, _fingerprint())
+    current = fingerprinted_versions(reviews)
     todo = _changed_versions(current, store)
     feats = with_sentiment_features(todo, lexicons, key="review_id")
     store.write_batch(feats, store.next_batch_id())
