@@ -16,6 +16,7 @@ from tests.test_tagging_sentiment import small_lexicons
 from upvote.functions.hashing import split_bucket
 from upvote.operators import evaluation as ev
 from upvote.operators import models as md
+from upvote.operators import topics as tp
 from upvote.operators.features import with_sentiment_features
 from upvote.operators.topics import topic_terms
 from upvote.plans import model_jobs
@@ -126,6 +127,25 @@ def test_topic_model_separates_planted_topics(spark):
     assert lone.sum() == 0.0
 
 
+def test_fold_vocabularies_equal_a_count_of_the_other_folds(spark):
+    rng = random.Random(3)
+    rows = [(f"r{i}", [rng.choice("abcdefghijklmnop") * rng.randint(1, 3) for _ in range(rng.randint(0, 9))], float(i % 7)) for i in range(200)]
+    df = md.with_folds(spark.createDataFrame(rows, "review_id string, terms array<string>, label double"), 3)
+    for fold, (vocab, weights) in enumerate(tp.fold_vocabularies(df, 3, vocab_size=20)):
+        others = df.where(F.col("fold") != fold)
+        counter = tp.TermVocabulary(inputCol="terms", outputCol="term_counts", vocabSize=20).fit(others)
+        assert vocab == list(counter.vocabulary)
+        assert weights == pytest.approx(tp.idf_estimator().fit(counter.transform(others)).idf.toArray().tolist())
+
+
+def test_tuned_vocabulary_size_agrees_with_plain_cross_validation(spark, sentiment_rows):
+    rows = sentiment_rows.select("review_id", "label", topic_terms("text").alias("terms")).limit(150).coalesce(1).cache()
+    pipe = md.topic_estimator(vocab_size=9, topics=3, max_iter=3)
+    plain = md.tune(pipe, pipe.getStages()[0].vocabSize, (4, 9), rows, 2)
+    quick = md.tune_topics(rows, (4, 9), 2, topics=3, max_iter=3)
+    assert quick.avgMetrics == pytest.approx(plain.avgMetrics, rel=0.05)
+
+
 def test_every_error_metric_agrees_with_the_comparison_of_models(spark):
     root = tables_dir("sf0.001")
     errors = {r["metric"]: r for r in model_jobs.errors_by_metric(spark, root).collect()}

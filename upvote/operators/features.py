@@ -26,7 +26,6 @@ FEATURE_COLUMNS = (*TEXT_FEATURE_COLUMNS, *POS_COLUMNS, *SCORE_COLUMNS)
 # The nine numeric model inputs, in the model's fixed order.
 MODEL_FEATURES = ("num", "neg", "neu", "pos", "compound", "adj", "noun", "verb", "adv")
 
-ROW_ID = "_row"
 TEXT_ID = "_text_id"
 
 
@@ -39,18 +38,6 @@ def with_text_features(df: DataFrame, text: str = "text") -> DataFrame:
               .withColumn("words", drop_empty_tokens("tokens")))
 
 
-def keyed_rows(df: DataFrame, key: str | None) -> tuple[DataFrame, list[str], bool]:
-    """Return ``df`` with a unique row key, and whether a synthetic one was added.
-
-    Without a key, each row gets a 64-bit id and the rows are hash-partitioned
-    by it, which the per-token aggregations and joins then reuse.
-    """
-    if key is not None:
-        return df, [key], False
-    rows = df.withColumn(ROW_ID, F.monotonically_increasing_id()).repartition(ROW_ID)
-    return rows, [ROW_ID], True
-
-
 def with_sentiment_features(df: DataFrame, lexicons: Lexicons, key: str | None = None,
                             text: str = "text") -> DataFrame:
     """Append the twelve feature columns to every row of ``df``.
@@ -74,12 +61,21 @@ def _by_text(df: DataFrame, lexicons: Lexicons, text: str) -> DataFrame:
     return with_text_features(rows, text).join(feats, TEXT_ID).select(*columns)
 
 
+def _once_per_text(df: DataFrame, text: str, columns, add) -> DataFrame:
+    """``df`` with ``columns``, which ``add`` gives a table of distinct texts' ``words`` and their key."""
+    rows = df.withColumn(TEXT_ID, F.md5(F.coalesce(F.col(text), F.lit(""))))
+    texts = with_text_features(rows.groupBy(TEXT_ID).agg(F.first(text).alias("text"))).select(TEXT_ID, "words")
+    return rows.join(add(texts), TEXT_ID).select(*df.columns, *columns)
+
+
 def with_text_sentiment(df: DataFrame, lexicons: Lexicons, text: str = "text") -> DataFrame:
     """``df`` with the four sentiment scores, worked out once per distinct text."""
-    rows = df.withColumn(TEXT_ID, F.md5(F.coalesce(F.col(text), F.lit(""))))
-    texts = with_text_features(rows.groupBy(TEXT_ID).agg(F.first(text).alias("text")))
-    scores = with_sentiment_scores(texts.select(TEXT_ID, "words"), TEXT_ID, lexicons, "words", SCORE_COLUMNS)
-    return rows.join(scores, TEXT_ID).select(*df.columns, *SCORE_COLUMNS)
+    return _once_per_text(df, text, SCORE_COLUMNS, lambda t: with_sentiment_scores(t, TEXT_ID, lexicons, "words", SCORE_COLUMNS))
+
+
+def with_text_pos_counts(df: DataFrame, lexicons: Lexicons, text: str = "text") -> DataFrame:
+    """``df`` with the four part-of-speech counts, worked out once per distinct text."""
+    return _once_per_text(df, text, POS_COLUMNS, lambda t: with_pos_counts(t, TEXT_ID, lexicons.tags, "words", POS_COLUMNS))
 
 
 def score_vector(df: DataFrame) -> DataFrame:

@@ -18,10 +18,14 @@ driver only holds the fitted models.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.feature import VectorAssembler, VectorIndexer
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, VectorAssembler, VectorIndexer
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +39,7 @@ from upvote.operators.topics import (
     DEFAULT_TOPICS,
     DEFAULT_VOCAB_SIZE,
     TermVocabulary,
+    fold_vocabularies,
     idf_estimator,
     lda_estimator,
 )
@@ -146,6 +151,32 @@ def tune(pipeline: Pipeline, param, values: Sequence, train: DataFrame, num_fold
     return cv.fit(with_folds(train, num_folds, key, seed))
 
 
+def tune_topics(train: DataFrame, sizes: Sequence[int], num_folds: int, key: str = "review_id", seed: int = DEFAULT_SEED,
+                topics: int = DEFAULT_TOPICS, max_iter: int = DEFAULT_LDA_ITERATIONS) -> CrossValidatorModel:
+    """Cross-validate the topic model's vocabulary size; refit the best on all rows.
+
+    All stages are fitted anew for each fold and size.  The vocabularies and term
+    weights come from one count of the terms for all folds, and a smaller
+    vocabulary is the beginning of a larger one.  Ties go to the smaller size.
+    """
+    rows = with_folds(train, num_folds, key, seed)
+    known = fold_vocabularies(rows, num_folds, vocab_size=max(sizes))
+
+    def error(fold: int, size: int) -> float:
+        vocab, weights = (part[:size] for part in known[fold])
+        stages = [CountVectorizerModel.from_vocabulary(vocab, inputCol="terms", outputCol="term_counts"),
+                  ElementwiseProduct(scalingVec=Vectors.dense(weights), inputCol="term_counts", outputCol="tfidf"),
+                  lda_estimator("tfidf", topics, max_iter, seed), regressor(features_col="topics", seed=seed)]
+        fitted = Pipeline(stages=stages).fit(rows.where(F.col("fold") != fold))
+        return rmse_evaluator().evaluate(fitted.transform(rows.where(F.col("fold") == fold)))
+
+    with ThreadPoolExecutor(len(sizes)) as pool:
+        errors = [list(pool.map(inheritable_thread_target(train.sparkSession)(partial(error, fold)), sizes)) for fold in range(num_folds)]
+    means = [sum(e) / num_folds for e in zip(*errors)]
+    best = min(zip(means, sizes))[1]
+    return CrossValidatorModel(topic_estimator(vocab_size=best, topics=topics, max_iter=max_iter, seed=seed).fit(train), means)
+
+
 def tuning_rows(spark: SparkSession, model_name: str, param_name: str, values: Sequence[int],
                 cv_model: CrossValidatorModel) -> DataFrame:
     """``model, param, value, mean_rmse, is_best``, one row per candidate."""

@@ -1,9 +1,8 @@
 """Review rows a modelling run cannot trust, each with the rule it fails.
 
 Rules are evaluated as columns of one pass over the reviews; the membership
-checks against reviewers and businesses are left joins on their keys, which
-adaptive execution turns into broadcasts when those tables are small and
-splits when a user or business is hot.
+checks against reviewers and businesses are lookups by key, which broadcast
+small tables and spread the reviews of a hot user or business over tasks.
 """
 
 from __future__ import annotations
@@ -11,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from upvote.operators.lookups import lookup
 from upvote.sources.tables import REVIEW_VERSION_ORDER
 
 RULES = ("null_label", "bad_stars", "negative_votes", "empty_text",
@@ -30,11 +30,8 @@ def with_rule_flags(reviews: DataFrame, reviewers: DataFrame, businesses: DataFr
     # The text rule is decided before any shuffle, so jobs that keep only the
     # failed rules never move review texts across the network.
     blank = F.col("text").isNull() | F.col("text").rlike(BLANK_TEXT)
-    flagged = (reviews.withColumn("_blank", blank)
-                      .withColumn("_version", version)
-                      .withColumn("_latest", latest)
-                      .join(users, "user_id", "left")
-                      .join(biz, "business_id", "left"))
+    flagged = reviews.withColumn("_blank", blank).withColumn("_version", version).withColumn("_latest", latest)
+    flagged = lookup(lookup(flagged, users, "user_id"), biz, "business_id")
     checks = {
         "null_label": F.col("useful").isNull(),
         "bad_stars": F.col("stars").isNull() | ~F.col("stars").between(1, 5),
@@ -56,13 +53,3 @@ def review_rule_violations(reviews: DataFrame, reviewers: DataFrame,
     """``review_id, rule``: one row per reviews row and rule it fails."""
     flagged = with_rule_flags(reviews, reviewers, businesses)
     return flagged.select("review_id", F.explode("failed").alias("rule"))
-
-
-def split_clean(reviews: DataFrame, reviewers: DataFrame,
-                businesses: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean rows with the review columns, violations ``review_id, rule``)."""
-    cols = reviews.columns
-    flagged = with_rule_flags(reviews, reviewers, businesses)
-    clean = flagged.filter(F.size("failed") == 0).select(*cols)
-    bad = flagged.select("review_id", F.explode("failed").alias("rule"))
-    return clean, bad

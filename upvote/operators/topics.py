@@ -13,7 +13,7 @@ ML's distributed estimators.
 
 from __future__ import annotations
 
-from pyspark import keyword_only
+from pyspark import StorageLevel, keyword_only
 from pyspark.ml import Estimator
 from pyspark.ml.clustering import LDA, LocalLDAModel
 from pyspark.ml.feature import CountVectorizerModel, IDF
@@ -94,6 +94,30 @@ def vocabulary_list(df: DataFrame, terms: str = "terms", vocab_size: int = DEFAU
     return [r["term"] for r in rows]
 
 
+def fold_vocabularies(df: DataFrame, num_folds: int, terms: str = "terms", fold: str = "fold", vocab_size: int = DEFAULT_VOCAB_SIZE,
+                      min_df: int = DEFAULT_MIN_DF) -> list[tuple[list[str], list[float]]]:
+    """For every fold the vocabulary of all other folds' rows, in index order, and its IDF weights.
+
+    Terms are counted once, overall and by fold; what the other folds hold is the
+    difference.  At most ``vocab_size`` terms of each fold reach the driver.
+    """
+    in_fold = [F.col(fold) == i for i in range(num_folds)]
+    sizes = df.agg(F.count("*"), *[F.count_if(f) for f in in_fold]).first()
+    contributions = F.concat(
+        F.transform(terms, lambda t: F.struct(t.alias("term"), F.lit(1).alias("occ"), F.lit(0).alias("doc"))),
+        F.transform(F.array_distinct(terms), lambda t: F.struct(t.alias("term"), F.lit(0).alias("occ"), F.lit(1).alias("doc"))))
+    counts = (df.select(fold, F.inline(contributions)).groupBy("term")
+                .agg(*[F.sum(F.when(~f, F.col(c))).alias(f"{c}{i}") for i, f in enumerate(in_fold) for c in ("occ", "doc")])
+                .persist(StorageLevel.MEMORY_AND_DISK))
+    out = []
+    for i in range(num_folds):
+        top = (counts.where(F.col(f"doc{i}") >= min_df).orderBy(F.desc(f"occ{i}"), "term").limit(vocab_size)
+                     .select("term", F.log((sizes[0] - sizes[i + 1] + 1) / (F.col(f"doc{i}") + 1.0))).collect())
+        out.append(([r[0] for r in top], [r[1] for r in top]))
+    counts.unpersist()
+    return out
+
+
 class TermVocabulary(Estimator, HasInputCol, HasOutputCol):
     """Estimator of a tie-broken vocabulary; fits a ``CountVectorizerModel``.
 
@@ -139,30 +163,14 @@ def vocabulary_frame(spark, vocab: list[str]) -> DataFrame:
 
 def term_count_rows(vectorized: DataFrame, vocab: list[str], key_cols, counts: str = "term_counts",
                     value_name: str = "count") -> DataFrame:
-    """Long form of a term vector: ``key..., term, <value_name>`` for its non-zero entries."""
-    from pyspark.ml.functions import vector_to_array
+    """Long form of a sparse term vector: ``key..., term, <value_name>`` for the terms that a row has.
 
-    keys = [key_cols] if isinstance(key_cols, str) else list(key_cols)
-    entries = (vectorized.select(*keys, F.posexplode(vector_to_array(counts)).alias("idx", "_v"))
-                         .filter(F.col("_v") != 0))
-    terms = vocabulary_frame(vectorized.sparkSession, vocab)
-    return entries.join(terms, "idx").select(*keys, "term", F.col("_v").alias(value_name))
-
-
-def term_weight_rows(weighted: DataFrame, vocab: list[str], key_cols, counts: str = "term_counts",
-                     weights: str = "tfidf") -> DataFrame:
-    """``key..., term, weight`` for every term with a non-zero count.
-
-    A term whose idf is 0 is listed with weight 0.
+    Weights of terms, such as ``tfidf``, keep a row for a term whose weight is 0.
     """
-    from pyspark.ml.functions import vector_to_array
-
     keys = [key_cols] if isinstance(key_cols, str) else list(key_cols)
-    pairs = F.arrays_zip(vector_to_array(counts).alias("c"), vector_to_array(weights).alias("w"))
-    entries = (weighted.select(*keys, F.posexplode(pairs).alias("idx", "_e"))
-                       .filter(F.col("_e.c") != 0))
-    terms = vocabulary_frame(weighted.sparkSession, vocab)
-    return entries.join(terms, "idx").select(*keys, "term", F.col("_e.w").alias("weight"))
+    vector = F.unwrap_udt(counts)
+    entries = vectorized.select(*keys, F.inline(F.arrays_zip(vector["indices"].alias("idx"), vector["values"].alias(value_name))))
+    return entries.join(vocabulary_frame(vectorized.sparkSession, vocab), "idx").select(*keys, "term", value_name)
 
 
 def idf_estimator(input_col: str = "term_counts", output_col: str = "tfidf") -> IDF:

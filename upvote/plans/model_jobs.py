@@ -3,7 +3,7 @@
 Modelling rows are the current version of each review with a non-null
 label, split by a seeded hash of the review id.  Feature rows are persisted
 for fitting (forests and LDA make many passes) and shared, with the fitted
-models, by the jobs of one session; ``release_session_models`` releases them.
+models, by the jobs of one session; ``session.release`` releases them.
 The end-to-end recommendation jobs write their held-out predictions, a
 metrics table and the recommendations under the session's shared folder,
 replacing the previous run's output, and return the written
@@ -30,31 +30,13 @@ from upvote.operators.reviews import FINGERPRINT, SCORED_VERSION_ORDER, fingerpr
 from upvote.operators.text_models import SentimentFeatures, TopicTerms, raw_text_model
 from upvote.operators.topics import topic_terms
 from upvote.plans.context import ReviewData
+from upvote.plans.session import shared
 from upvote.sources import runs
 from upvote.sources.keyed_table import KeyedTable
 from upvote.sources.tables import REVIEW_COLUMNS
 from upvote.workspace import job_dir
 
 SEED = md.DEFAULT_SEED
-_FITTED: dict = {}
-
-
-def _memo(spark: SparkSession, root: str, name: str, fit):
-    """Fitted models are shared between jobs of one session over the same tables."""
-    key = (spark.sparkContext.applicationId, root, name)
-    if key not in _FITTED:
-        _FITTED[key] = fit()
-    return _FITTED[key]
-
-
-def release_session_models(spark: SparkSession) -> None:
-    """Forget this session's shared models and release the rows cached for fitting."""
-    app = spark.sparkContext.applicationId
-    for key in [k for k in _FITTED if k[0] == app]:
-        held = _FITTED.pop(key)
-        rows = getattr(held, "rows", None)
-        if rows is not None:
-            rows.unpersist()
 
 
 def _digest(*parts) -> str:
@@ -96,14 +78,12 @@ class TopicRows:
         return md.topic_estimator(model, vocab_size, seed=seed).fit(self.train)
 
     def tune(self, seed: int = SEED):
-        pipe = md.topic_estimator("RandomForest", 250, seed=seed)
-        param = pipe.getStages()[0].vocabSize
-        return md.tune(pipe, param, md.TOPIC_GRID, self.train, md.TOPIC_FOLDS, seed=seed)
+        return md.tune_topics(self.train, md.TOPIC_GRID, md.TOPIC_FOLDS, seed=seed)
 
 
 def _sentiment(spark, root) -> tuple[SentimentRows, PipelineModel]:
-    rows = _memo(spark, root, "sentiment-rows", lambda: SentimentRows(spark, root))
-    return rows, _memo(spark, root, "sentiment-model", rows.fit)
+    rows = shared(spark, root, "sentiment-rows", lambda: SentimentRows(spark, root))
+    return rows, shared(spark, root, "sentiment-model", rows.fit)
 
 
 def fitted_sentiment_model(spark: SparkSession, root: str) -> PipelineModel:
@@ -112,18 +92,18 @@ def fitted_sentiment_model(spark: SparkSession, root: str) -> PipelineModel:
 
 
 def _sentiment_cv(spark, root):
-    rows = _memo(spark, root, "sentiment-rows", lambda: SentimentRows(spark, root))
-    return rows, _memo(spark, root, "sentiment-cv", rows.tune)
+    rows = shared(spark, root, "sentiment-rows", lambda: SentimentRows(spark, root))
+    return rows, shared(spark, root, "sentiment-cv", rows.tune)
 
 
 def _topic(spark, root) -> tuple[TopicRows, PipelineModel]:
-    rows = _memo(spark, root, "topic-rows", lambda: TopicRows(spark, root))
-    return rows, _memo(spark, root, "topic-model", rows.fit)
+    rows = shared(spark, root, "topic-rows", lambda: TopicRows(spark, root))
+    return rows, shared(spark, root, "topic-model", rows.fit)
 
 
 def _topic_cv(spark, root):
-    rows = _memo(spark, root, "topic-rows", lambda: TopicRows(spark, root))
-    return rows, _memo(spark, root, "topic-cv", rows.tune)
+    rows = shared(spark, root, "topic-rows", lambda: TopicRows(spark, root))
+    return rows, shared(spark, root, "topic-cv", rows.tune)
 
 
 def _held_out(model, rows) -> DataFrame:
@@ -210,10 +190,11 @@ def forest_feature_importance(spark: SparkSession, root: str) -> DataFrame:
     return md.feature_importances(spark, model, MODEL_FEATURES)
 
 
-def prediction_error(spark: SparkSession, root: str) -> DataFrame:
-    """``metric, n, value``: held-out RMSE of the sentiment model."""
+def prediction_error(spark: SparkSession, root: str, metric: str = "rmse") -> DataFrame:
+    """``metric, n, value``: the sentiment model's held-out error by the named metric."""
     rows, model = _sentiment(spark, root)
-    return ev.rmse_row(_held_out(model, rows))
+    scored = _held_out(model, rows)
+    return ev.regression_metrics(scored, metrics=[metric]).select("metric", scored.agg(F.count("*")).scalar().alias("n"), "value")
 
 
 def model_comparison(spark: SparkSession, root: str) -> DataFrame:

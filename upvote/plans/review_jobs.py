@@ -9,7 +9,7 @@ from upvote.functions import text as txt
 from upvote.operators import evaluation as ev
 from upvote.operators import ranking
 from upvote.operators import reviews as rv
-from upvote.operators.quality import split_clean
+from upvote.operators.quality import with_rule_flags
 from upvote.plans import sql as _sql
 from upvote.plans.context import ReviewData
 from upvote.sources import runs
@@ -41,15 +41,16 @@ def distinct_reviews(spark: SparkSession, root: str) -> DataFrame:
 def validate_reviews(spark: SparkSession, root: str) -> DataFrame:
     """``review_id, rule`` for every reviews row and rule it fails.
 
-    Each run writes two tables into a new folder, ``quarantine`` with these rows
-    and ``clean`` with the reviews that fail no rule; the rows returned are read
-    from the first.
+    Each run checks the reviews once and writes them into a new folder with the
+    rules they fail, those that fail none under ``reviews/clean=true``.  The rows
+    returned are written beside them as ``quarantine``.
     """
     data = ReviewData(spark, root)
-    clean, violations = split_clean(data.reviews(), data.table("reviewers"), data.table("businesses"))
+    checked = with_rule_flags(data.reviews(), data.table("reviewers"), data.table("businesses"))
     folder = runs.fresh_run(job_dir(spark, "validate_reviews"))
-    violations.write.parquet(f"{folder}/quarantine")
-    clean.write.parquet(f"{folder}/clean")
+    checked.withColumn("clean", F.size("failed") == 0).write.partitionBy("clean").parquet(f"{folder}/reviews")
+    written = spark.read.schema("review_id string, failed array<string>, clean boolean").parquet(f"{folder}/reviews")
+    written.where("NOT clean").select("review_id", F.explode("failed").alias("rule")).write.parquet(f"{folder}/quarantine")
     return spark.read.parquet(f"{folder}/quarantine")
 
 

@@ -11,6 +11,7 @@ from upvote.operators import topics as tp
 from upvote.operators.features import to_array
 from upvote.plans import sql as _sql
 from upvote.plans.context import ReviewData, is_train
+from upvote.plans.session import shared
 
 LDA_SEED = 1
 
@@ -37,7 +38,8 @@ class _FittedTerms:
     """Vocabulary and IDF fitted on training rows, applied to every reviews row."""
 
     def __init__(self, spark: SparkSession, root: str, vocab_size: int = tp.DEFAULT_VOCAB_SIZE):
-        self.rows = _term_rows(ReviewData(spark, root)).persist(StorageLevel.MEMORY_AND_DISK)
+        rows = _term_rows(ReviewData(spark, root)).select("review_id", "terms", "train")
+        self.rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         train = self.rows.filter("train")
         self.counter = tp.TermVocabulary(inputCol="terms", outputCol="term_counts",
                                          vocabSize=vocab_size).fit(train)
@@ -49,14 +51,14 @@ class _FittedTerms:
 
 def term_counts(spark: SparkSession, root: str) -> DataFrame:
     """``review_id, term, count`` for every reviews row and vocabulary term in it."""
-    fitted = _FittedTerms(spark, root)
+    fitted = shared(spark, root, "terms", lambda: _FittedTerms(spark, root))
     out = tp.term_count_rows(fitted.weighted, fitted.vocab, "review_id", "term_counts", "count")
     return out.withColumn("count", F.col("count").cast("bigint"))
 
 
 def idf_weights(spark: SparkSession, root: str) -> DataFrame:
     """``term, df, idf`` of each vocabulary term over training rows."""
-    fitted = _FittedTerms(spark, root)
+    fitted = shared(spark, root, "terms", lambda: _FittedTerms(spark, root))
     idf = fitted.idf
     rows = [(t, int(d), float(w)) for t, d, w in
             zip(fitted.vocab, idf.docFreq, idf.idf.toArray().tolist())]
@@ -65,33 +67,35 @@ def idf_weights(spark: SparkSession, root: str) -> DataFrame:
 
 def tfidf(spark: SparkSession, root: str) -> DataFrame:
     """``review_id, term, weight`` for every term_counts row (weight 0 where idf is 0)."""
-    fitted = _FittedTerms(spark, root)
-    return tp.term_weight_rows(fitted.weighted, fitted.vocab, "review_id", "term_counts", "tfidf")
+    fitted = shared(spark, root, "terms", lambda: _FittedTerms(spark, root))
+    return tp.term_count_rows(fitted.weighted, fitted.vocab, "review_id", "tfidf", "weight")
 
 
-class _FittedTopics(_FittedTerms):
+class _FittedTopics:
+    """Topics fitted on the training rows' weights; only the weights are kept for the LDA's many passes."""
+
     def __init__(self, spark: SparkSession, root: str, seed: int = LDA_SEED):
-        super().__init__(spark, root)
-        weighted = self.weighted.persist(StorageLevel.MEMORY_AND_DISK)
-        self.lda = tp.lda_estimator("tfidf", seed=seed).fit(weighted.filter("train"))
-        self.weighted = weighted
+        terms = shared(spark, root, "terms", lambda: _FittedTerms(spark, root))
+        self.vocab = terms.vocab
+        self.rows = self.weighted = terms.weighted.select("review_id", "train", "tfidf").persist(StorageLevel.MEMORY_AND_DISK)
+        self.lda = tp.lda_estimator("tfidf", seed=seed).fit(self.weighted.filter("train"))
 
 
 def topic_mixtures(spark: SparkSession, root: str) -> DataFrame:
     """``review_id, topics``: the 30-topic mixture of every reviews row."""
-    fitted = _FittedTopics(spark, root)
+    fitted = shared(spark, root, "topics", lambda: _FittedTopics(spark, root))
     return fitted.lda.transform(fitted.weighted).select("review_id", to_array("topics").alias("topics"))
 
 
 def topic_top_terms(spark: SparkSession, root: str) -> DataFrame:
     """``topic, place, term, weight``: ten leading terms of each fitted topic."""
-    fitted = _FittedTopics(spark, root)
+    fitted = shared(spark, root, "topics", lambda: _FittedTopics(spark, root))
     return tp.top_terms(fitted.lda, fitted.vocab, 10)
 
 
 def topic_fit_quality(spark: SparkSession, root: str) -> DataFrame:
     """``split, reviews, log_likelihood, log_perplexity`` of the topic model per side."""
-    fitted = _FittedTopics(spark, root)
+    fitted = shared(spark, root, "topics", lambda: _FittedTopics(spark, root))
     rows = []
     for side, flag in (("train", True), ("test", False)):
         part = fitted.weighted.filter(F.col("train") == flag)

@@ -47,6 +47,17 @@ def table_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}.parquet"
 
 
+def table_stamp(spark: SparkSession, root: str, table: str) -> tuple:
+    """Names, sizes and times of a table's files, which differ once its rows have changed."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(root, table))
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+    found = []
+    while files.hasNext():
+        f = files.next()
+        found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return tuple(sorted(found))
+
+
 def read_table(spark: SparkSession, root: str, table: str, schema=None) -> DataFrame:
     """Read one Parquet table of ``root``, with a declared schema when given."""
     reader = spark.read
