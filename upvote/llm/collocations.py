@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from upvote.llm.bitmaps import bitmap_bits, bitmap_of, in_bitmap
 from upvote.llm.hashing import mix, running_sums, slices, span_hashes, text_bytes, word_spans
 from upvote.llm.rows import broadcast_small, persisted
 
@@ -27,7 +28,6 @@ MOST_WORDS = 5
 SAMPLE = 0.2
 # The sample proposes phrases that occur there a quarter as often as one just frequent enough would on average.
 SAMPLE_SHARE = 0.25
-MOST_BITS = 1 << 28
 SLICE_BYTES = 1 << 20
 MOST_TALLIES = 1_000_000
 
@@ -78,15 +78,6 @@ class _Words:
         return out
 
 
-def _place(hashes: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(3)) & np.uint64(len(bitmap) * 8 - 1)
-
-
-def _holds(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    at = _place(hashes, bitmap)
-    return (bitmap[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool) & (hashes != 0)
-
-
 class _Tallies:
     """Numbers of phrases, added up over a task's texts and handed on whenever there are many."""
 
@@ -142,10 +133,10 @@ def _count_border(bitmap: np.ndarray, before: np.ndarray | None):
         hashes = words.phrases(MOST_WORDS)
         found = [] if before is not None else hashes[:2]
         for shorter, longer in zip(hashes[1:], hashes[2:]):
-            known = _holds(bitmap, shorter)
+            known = in_bitmap(bitmap, shorter)
             wanted = known[:-1] & known[1:]
             if before is not None:
-                known = _holds(before, shorter)
+                known = in_bitmap(before, shorter)
                 wanted &= ~(known[:-1] & known[1:])
             found.append(longer[wanted[:len(longer)]])
         return found
@@ -156,7 +147,7 @@ def _new(words: _Words, bitmap: np.ndarray, seen: list[np.ndarray]):
     """Hashes of all phrases, and for each number of words where those in ``bitmap`` start that the task hasn't ``seen``."""
     hashes = words.phrases(MOST_WORDS)
     for n in range(2, MOST_WORDS + 1):
-        at = np.flatnonzero(_holds(bitmap, hashes[n]))
+        at = np.flatnonzero(in_bitmap(bitmap, hashes[n]))
         new, first = np.unique(hashes[n][at], return_index=True)
         fresh = ~np.isin(new, seen[n])
         seen[n] = np.concatenate((seen[n], new[fresh]))
@@ -189,31 +180,13 @@ def _spell(bitmap: np.ndarray):
     return spell
 
 
-def _bitmap(phrases: DataFrame, bits: int) -> np.ndarray:
-    """Bitmap of the hashes in ``phrases``: at most ``MOST_BITS`` bits, put together by Spark in parts of 4 kB."""
-    at = F.shiftrightunsigned("phrase", 3).bitwiseAND(F.lit(bits - 1)) + 1
-    parts = (phrases.groupBy(F.bitmap_bucket_number(at).alias("part"))
-             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits")).collect())
-    out = np.zeros(bits // 8, np.uint8)
-    for part, held in parts:
-        out[(part - 1) * len(held):part * len(held)] = np.frombuffer(held, np.uint8)[:len(out)]
-    return out
-
-
 def _not_in(bitmap: np.ndarray):
     def missing(batches):
         for batch in batches:
-            yield batch.filter(pa.array(~_holds(bitmap, batch.column("phrase").to_numpy().view(np.uint64))))
+            yield batch.filter(pa.array(~in_bitmap(bitmap, batch.column("phrase").to_numpy().view(np.uint64))))
     return missing
 
 
-def _bits(phrases: DataFrame) -> int:
-    """Size of a bitmap with 64 bits or more for each phrase, as far as the bound allows."""
-    return 1 << min(max(phrases.count() * 64, 1 << 24) - 1, MOST_BITS - 1).bit_length()
-
-
-
-
 def _frequent(rows: DataFrame, count, least: int) -> DataFrame:
     return rows.mapInArrow(count, TALLY).groupBy("phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.expr("phrase & 7") == 0))
 
@@ -224,14 +197,14 @@ def frequent_phrases(rows: DataFrame, least: int, sample: float = SAMPLE, seed:
     ``rows`` holds ``text`` and ``space``, a hash of what phrases are counted apart by.
     """
     proposed = persisted(_frequent(rows, _sampled(sample, seed), max(1, int(least * sample * SAMPLE_SHARE))))
-    bits = _bits(proposed)
-    bitmap, before = _bitmap(proposed, bits), None
+    bits = bitmap_bits(proposed)
+    bitmap, before = bitmap_of(proposed, "phrase", bits), None
     found, passes = None, 0
     while True:
         new = persisted(_frequent(rows, _count_border(bitmap, before), least))
         found, passes = new if found is None else found.union(new), passes + 1
         missed = new.where(f"phrase & 7 BETWEEN 1 AND {MOST_WORDS - 1}").mapInArrow(_not_in(bitmap), TALLY)
-        added = _bitmap(missed, bits)
+        added = bitmap_of(missed, "phrase", bits)
         if not added.any():
             return found, passes
         bitmap, before = bitmap | added, bitmap
@@ -258,7 +231,7 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000, text_col: s
     counts, _ = frequent_phrases(rows.select("text", "space"), least, sample)
     candidates = counts.where("phrase & 7 > 1")
     columns = ["everything", *HEADS, *TAILS]
-    cut = (rows.mapInArrow(_cut(_bitmap(candidates, _bits(candidates))), ", ".join(f"{c} long" for c in ("phrase", *columns)))
+    cut = (rows.mapInArrow(_cut(bitmap_of(candidates, "phrase")), ", ".join(f"{c} long" for c in ("phrase", *columns)))
            .groupBy("phrase").agg(*(F.max(c).alias(c) for c in columns)))
     known = persisted(cut.join(candidates.withColumnRenamed("n", "a"), "phrase"))
 
@@ -276,6 +249,6 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000, text_col: s
               .agg(F.min(F.struct("score", "k", "l", "r", "n")).alias("low")).select("everything", "phrase", "a", "low.*"))
     order = [F.desc("score"), F.desc("a")]
     best = persisted(scored.withColumn("place", F.rank().over(Window.partitionBy("everything").orderBy(*order))).where(F.col("place") <= top))
-    texts = rows.mapInArrow(_spell(_bitmap(best, _bits(best))), "phrase long, lang string, text string").groupBy("phrase").agg(F.max("lang").alias("lang"), F.max("text").alias("text"))
+    texts = rows.mapInArrow(_spell(bitmap_of(best, "phrase")), "phrase long, lang string, text string").groupBy("phrase").agg(F.max("lang").alias("lang"), F.max("text").alias("text"))
     return (best.join(texts, "phrase").withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order, "text"))).where(F.col("rank") <= top)
             .select("lang", F.col("rank").cast("long").alias("rank"), F.col("text").alias("phrase"), "a", "l", "r", "n", "score"))

@@ -13,13 +13,16 @@ of each component stays; whole lines and smaller passages are counted apart.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from upvote.llm import hashing
+from upvote.llm.bitmaps import bitmap_of, in_bitmap
 from upvote.llm.rows import broadcast_small, persisted, row_key
-from upvote.llm.set_join import link_sets, set_key, shingle_sets
+from upvote.llm.set_join import link_sets, set_key, set_marks, shingle_sets
 
 LEAST_WORDS = 25
 BANDS = 12
@@ -30,7 +33,7 @@ _SALTS = hashing.mix(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64))
 
 # Text is split before and after line ends, and after sentences.
 _PIECE_ENDS = r"(?=\n)|(?<=\n)|(?<=[.!?]\s)(?!\n)|(?<=[\u3002\uff01\uff1f])"
-_SLICE_ROWS = 256
+_SLICE_BYTES = 1 << 20
 
 
 def _cuts(block: np.ndarray, words: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -50,11 +53,22 @@ def _cuts(block: np.ndarray, words: np.ndarray, values: np.ndarray) -> np.ndarra
     return cut | last
 
 
+def _runs(batch: pa.RecordBatch):
+    """The batch in runs of texts of about a megabyte, never splitting a text."""
+    lists = batch.column("pieces")
+    _, offsets = hashing.text_bytes(lists.flatten())
+    upto = offsets[np.concatenate(([0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy())))]
+    start = 0
+    while start < batch.num_rows:
+        end = max(int(np.searchsorted(upto, upto[start] + _SLICE_BYTES, side="right")) - 1, start + 1)
+        yield batch.slice(start, end - start)
+        start = end
+
+
 def _passages(batches):
     """Passages of each text: first and last piece, whether it is a whole line and whether it is one not cut further."""
     for batch in batches:
-        for at in range(0, batch.num_rows, _SLICE_ROWS):
-            part = batch.slice(at, _SLICE_ROWS)
+        for part in _runs(batch):
             lists = part.column("pieces")
             texts = lists.flatten()
             sizes = lists.value_lengths().fill_null(0).to_numpy()
@@ -92,59 +106,91 @@ def _passages(batches):
             data = raw.tobytes()
             text = pa.array([data[i:j] for i, j in zip(offsets[first], offsets[last + 1])], pa.binary()).cast(pa.string())
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc").take(pa.array(row[first])), pa.array(place[first].astype(np.int32)), pa.array(place[last].astype(np.int32)),
-                 pa.array(whole), pa.array(small), text], names=["doc", "place", "last", "whole", "small", "text"])
+                [*(part.column(c).take(pa.array(row[first])) for c in ("doc", "version")), pa.array(place[first].astype(np.int32)), pa.array(place[last].astype(np.int32)),
+                 pa.array(whole), pa.array(small), text], names=["doc", "version", "place", "last", "whole", "small", "text"])
 
 
-def _paragraphs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """One row per passage: ``doc``, ``place`` and ``last`` (its pieces), ``whole``, ``small``, ``key`` and ``text``."""
-    return (docs.where(F.length(text_col) >= 2 * LEAST_WORDS - 1)
-            .select(row_key(id_col, text_col).alias("doc"), F.split(text_col, _PIECE_ENDS).alias("pieces"))
-            .mapInArrow(_passages, "doc long, place int, last int, whole boolean, small boolean, text string")
-            .withColumn("key", F.xxhash64("doc", "place", "last")))
+def _bands(sets: list[np.ndarray]) -> np.ndarray:
+    """MinHash bands of each set, one row per set."""
+    sizes = np.array([len(s) for s in sets])
+    starts, every = np.cumsum(sizes) - sizes, np.concatenate(sets)
+    bands = np.zeros((len(sets), BANDS), dtype=np.uint64)
+    for i, salt in enumerate(_SALTS):
+        low = np.minimum.reduceat(hashing.mix(every ^ salt), starts)
+        bands[:, i // BAND_ROWS] = hashing.mix(bands[:, i // BAND_ROWS] + low + np.uint64(i))
+    return bands
 
 
-def _describe(batches):
-    for batch in batches:
-        for part in hashing.slices(batch):
-            kept = ["doc", "place", "last", "whole", "small", "key"]
-            sets = shingle_sets(part)
-            yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), pa.array([set_key(s) for s in sets], pa.int64())], names=[*kept, "set"])
+_MEMBERS = "doc long, version long, place int, last int, whole boolean, small boolean, set long, n int, bands array<long>"
 
 
-def _bands(batches):
-    for batch in batches:
+def _describe(batches):
+    """Passages with their shingle set's number and size; its bands stand at one passage of those nearby that share it."""
+    for batch in _passages(batches):
         for part in hashing.slices(batch):
-            sets = {set_key(s): s for s in shingle_sets(part)}
+            sets = shingle_sets(part)
             if not sets:
                 continue
-            sizes = np.array([len(s) for s in sets.values()])
-            starts = np.cumsum(sizes) - sizes
-            every = np.concatenate(list(sets.values()))
-            lows = np.stack([np.minimum.reduceat(hashing.mix(every ^ salt), starts) for salt in _SALTS])
-            bands = np.zeros((BANDS, len(sizes)), dtype=np.uint64)
-            for i, low in enumerate(lows):
-                bands[i // BAND_ROWS] = hashing.mix(bands[i // BAND_ROWS] + low + np.uint64(i))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(bands.ravel().view(np.int64)), pa.array(np.tile(np.array(list(sets), dtype=np.int64), BANDS)),
-                 pa.array(np.tile(sizes.astype(np.int32), BANDS))], names=["shingle", "set", "n"])
+            keys = np.array([set_key(s) for s in sets], dtype=np.int64)
+            first = np.sort(np.unique(keys, return_index=True)[1])
+            held = np.zeros(len(sets), dtype=np.int32)
+            held[first] = BANDS
+            bands = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(held))), pa.int32()),
+                                             pa.array(_bands([sets[i] for i in first]).ravel().view(np.int64)))
+            yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(keys), pa.array([len(s) for s in sets], pa.int32()), bands],
+                                             names=[*part.schema.names[:-1], "set", "n", "bands"])
+
+
+def _marks(wanted: np.ndarray):
+    """Marks of the sets in a bitmap, each once a task."""
+    def marks(batches):
+        seen = set()
+        for batch in _passages(batches):
+            for part in hashing.slices(batch):
+                sets = {set_key(s): s for s in shingle_sets(part)}
+                keys = np.array(list(sets), dtype=np.int64)
+                new = [k for k in keys[in_bitmap(wanted, keys.view(np.uint64))].tolist() if k not in seen]
+                seen.update(new)
+                yield pa.RecordBatch.from_arrays([pa.array(new, pa.int64()), pa.array([set_marks(sets[k]) for k in new], pa.binary())], names=["set", "marks"])
+    return marks
 
 
 def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Passages to remove: ``doc`` (see ``row_key``), ``place`` and ``last``, the numbers of its first and last piece."""
-    lines = _paragraphs(docs, id_col, text_col)
-    members = persisted(lines.mapInArrow(_describe, "doc long, place int, last int, whole boolean, small boolean, key long, set long"))
+    """Passages to remove: ``doc`` (see ``row_key``), ``version`` (a hash of the text), ``place`` and ``last``, the numbers of its first and last piece."""
+    texts = (docs.where(F.length(text_col) >= 2 * LEAST_WORDS - 1)
+             .select(row_key(id_col, text_col).alias("doc"), F.xxhash64(text_col).alias("version"), F.split(text_col, _PIECE_ENDS).alias("pieces")))
+    members = persisted(texts.mapInArrow(_describe, _MEMBERS))
     near = "PARTITION BY shingle ORDER BY n, set"
-    lists = persisted(lines.select("text").mapInArrow(_bands, "shingle long, set long, n int")
+    lists = persisted(members.select(F.explode("bands").alias("shingle"), "set", "n")
                       .selectExpr("*", f"lag(n) OVER ({near}) AS smaller", f"lead(n) OVER ({near}) AS larger")
                       .where("80 * n <= 100 * smaller OR 80 * larger <= 100 * n")
                       .select("shingle", "set", "n", F.lit(0).alias("place")).distinct())
-    groups = link_sets(lists, lines.select("key", "text"), members.select("key", "set"))
-    classed = persisted(members.join(groups.select(F.col("node").alias("set"), F.col("component").alias("class")), "set", "left")
-                        .select("doc", "place", "last", F.coalesce("class", "set").alias("class"),
+    alone = lists.groupBy("shingle").agg(F.min("set").alias("low"), F.max("set").alias("high")).where("low <> high")
+    candidates = persisted(lists.join(alone.select("shingle"), "shingle", "left_semi").select("set").distinct())
+    marks = persisted(texts.mapInArrow(_marks(bitmap_of(candidates, "set")), "set long, marks binary").dropDuplicates(["set"]))
+    groups = link_sets(lists, lambda wanted: marks)
+    classed = persisted(members.drop("bands", "n").join(groups.select(F.col("node").alias("set"), F.col("component").alias("class")), "set", "left")
+                        .select("doc", "version", "place", "last", F.coalesce("class", "set").alias("class"),
                                 F.explode(F.array_compact(F.array(F.when(F.col("whole"), 1), F.when(F.col("small"), 0)))).alias("level")))
-    first = classed.groupBy("class", "level").agg(F.min(F.struct("doc", "place")).alias("first"))
-    return classed.join(first, ["class", "level"]).where(F.struct("doc", "place") != F.col("first")).select("doc", "place", "last").distinct()
+    where = F.struct("doc", "version", "place")
+    first = classed.groupBy("class", "level").agg(F.min(where).alias("first"), F.max(where).alias("final")).where("first <> final")
+    return classed.join(first, ["class", "level"]).where(where != F.col("first")).select("doc", "version", "place", "last").distinct()
+
+
+@F.pandas_udf(T.StructType([T.StructField("text", T.StringType()), T.StructField("removed", T.IntegerType())]))
+def _without_places(pieces: pd.Series, places: pd.Series) -> pd.DataFrame:
+    """Texts put together from their pieces, less those at some places; a text that lost its end doesn't end in a line end."""
+    texts, removed = [], []
+    for parts, gone in zip(pieces, places):
+        if parts is None:
+            texts.append(None)
+            removed.append(0)
+            continue
+        gone = set(gone.tolist())
+        kept = "".join([piece for i, piece in enumerate(parts) if i not in gone])
+        texts.append(kept.removesuffix("\n") if len(parts) - 1 in gone else kept)
+        removed.append(sum(parts[i] != "\n" for i in gone))
+    return pd.DataFrame({"text": texts, "removed": removed})
 
 
 def drop_repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -154,15 +200,16 @@ def drop_repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col:
     Documents are in the order of their ids.  All rows stay, in all columns, with the
     number of sentences and lines removed added (an existing column of that name is
     replaced); a text of nothing but repeats becomes empty.  Null, empty and
-    short texts are unchanged.  Rows that repeat both id and text count as one.
+    short texts are unchanged.  Rows that repeat both id and text count as one, and
+    different texts with one id as different documents.
     """
-    places = (persisted(repeated_paragraphs(docs, id_col, text_col)).groupBy("doc")
-              .agg(F.array_distinct(F.flatten(F.collect_list(F.sequence("place", "last")))).alias("_places")).withColumnRenamed("doc", "_key"))
-    pieces = F.split(text_col, _PIECE_ENDS)
-    kept = F.concat_ws("", F.filter(pieces, lambda piece, i: ~F.array_contains("_places", i)))
-    kept = F.when(F.array_contains("_places", F.size(pieces) - 1), F.regexp_replace(kept, r"\n\z", "")).otherwise(kept)
-    removed = F.size(F.filter(pieces, lambda piece, i: F.array_contains("_places", i) & (piece != "\n")))
-    return (docs.drop(removed_col).withColumn("_key", row_key(id_col, text_col)).join(broadcast_small(places), "_key", "left")
-            .withColumns({text_col: F.when(F.col("_places").isNull(), F.col(text_col)).otherwise(kept),
-                          removed_col: F.when(F.col("_places").isNull(), 0).otherwise(removed)})
-            .drop("_key", "_places"))
+    places = (persisted(repeated_paragraphs(docs, id_col, text_col)).groupBy("doc", "version")
+              .agg(F.array_distinct(F.flatten(F.collect_list(F.sequence("place", "last")))).alias("places")))
+    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != removed_col]).alias("row"), row_key(id_col, text_col).alias("doc"),
+                         F.xxhash64(text_col).alias("version"))
+    text = F.col("row")[text_col]
+    cut = (packed.join(broadcast_small(places), ["doc", "version"], "left")
+           .withColumn("left", _without_places(F.when(F.col("places").isNotNull(), F.split(text, _PIECE_ENDS)), "places")))
+    kept = F.when(F.col("places").isNull(), text).otherwise(F.col("left.text"))
+    return cut.select(*[kept.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns if c != removed_col],
+                      F.coalesce("left.removed", F.lit(0)).alias(removed_col))

@@ -50,6 +50,11 @@ def set_key(shingles: np.ndarray) -> int:
     return int(hashing.mix(both + np.arange(2, dtype=np.uint64)).sum(dtype=np.uint64).view(np.int64))
 
 
+def set_marks(shingles: np.ndarray) -> bytes:
+    """A set as sorted 32-bit numbers."""
+    return np.sort((shingles >> np.uint64(32)).astype(np.uint32)).tobytes()
+
+
 def _survey(batches):
     """A row for each text's set, and one for each shingle that stands in more than one set of a stretch of the input."""
     held, size = [], 0
@@ -124,8 +129,7 @@ def _fingerprints(batches):
     for batch in batches:
         for part in hashing.slices(batch):
             sets = shingle_sets(part)
-            marks = [np.sort((s >> np.uint64(32)).astype(np.uint32)).tobytes() for s in sets]
-            yield pa.RecordBatch.from_arrays([pa.array([set_key(s) for s in sets], pa.int64()), pa.array(marks, pa.binary())],
+            yield pa.RecordBatch.from_arrays([pa.array([set_key(s) for s in sets], pa.int64()), pa.array(map(set_marks, sets), pa.binary())],
                                              names=["set", "marks"])
 
 
@@ -137,13 +141,21 @@ def _overlaps(batches):
                                          names=["a", "b", "n_a", "n_b", "shared"])
 
 
-def _compare(pairs: DataFrame, texts: DataFrame, members: DataFrame) -> DataFrame:
-    """Exact overlap of each pair of sets, from one text of each set."""
+def marks_of_texts(texts: DataFrame, members: DataFrame):
+    """Function that gives the marks of wanted sets, each from one text that has it.
+
+    ``members`` has the ``set`` of each ``key``, and ``texts`` the ``text`` of each key.
+    """
+    def marks(wanted: DataFrame) -> DataFrame:
+        chosen = persisted(members.join(wanted, "set", "left_semi").groupBy("set").agg(F.min("key").alias("key")).select("key"))
+        return persisted(texts.join(broadcast_small(chosen), "key", "left_semi").select("text").mapInArrow(_fingerprints, "set long, marks binary"))
+    return marks
+
+
+def _compare(pairs: DataFrame, marks) -> DataFrame:
+    """Exact overlap of each pair of sets."""
     pairs = persisted(pairs)
-    wanted = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
-    chosen = persisted(members.join(wanted, "set", "left_semi").groupBy("set").agg(F.min("key").alias("key")).select("key"))
-    sets = persisted(texts.join(broadcast_small(chosen), "key", "left_semi").select("text")
-                     .mapInArrow(_fingerprints, "set long, marks binary"))
+    sets = marks(pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct())
     a = sets.select(F.col("set").alias("a"), F.col("marks").alias("marks_a"))
     b = sets.select(F.col("set").alias("b"), F.col("marks").alias("marks_b"))
     return persisted(pairs.join(a, "a").join(b, "b").select("a", "b", "n_a", "n_b", "marks_a", "marks_b")
@@ -192,11 +204,11 @@ def _open_lists(lists: DataFrame, groups: DataFrame) -> DataFrame:
     return persisted(state.join(still, "shingle"))
 
 
-def link_sets(lists: DataFrame, texts: DataFrame, members: DataFrame) -> DataFrame:
+def link_sets(lists: DataFrame, marks) -> DataFrame:
     """Components of the sets that the index lists bring together.
 
-    ``lists`` has ``shingle``, ``set``, ``n`` and ``place``, ``members`` the ``set`` of
-    each ``key``, and ``texts`` the ``text`` of each key.
+    ``lists`` has ``shingle``, ``set``, ``n`` and ``place``; ``marks`` gives a table of
+    wanted sets' ``set`` and ``marks``, their shingles as sorted 32-bit numbers.
     """
     state, compared, work = lists.withColumn("component", F.col("set")), None, None
     while True:
@@ -212,7 +224,7 @@ def link_sets(lists: DataFrame, texts: DataFrame, members: DataFrame) -> DataFra
         pairs = _ordered(left.join(_side(state, "b"), "shingle").where("component_a <> component_b").where(_POSSIBLE))
         if compared is not None:
             pairs = _without_bounded(pairs.join(compared, ["a", "b"], "left_anti"), compared)
-        found = _compare(pairs, texts, members)
+        found = _compare(pairs, marks)
         compared = found if compared is None else compared.union(found)
         if last:
             break
@@ -256,7 +268,7 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     lists = persisted(index.selectExpr("*", f"lag(n) OVER ({near}) AS smaller", f"lead(n) OVER ({near}) AS larger")
                       .where(f"{PERCENT} * n <= 100 * smaller OR {PERCENT} * larger <= 100 * n")
                       .select("shingle", "set", "n", "place").distinct())
-    groups = link_sets(lists, texts, members).select(F.col("node").alias("set"), F.col("component").alias("class"))
+    groups = link_sets(lists, marks_of_texts(texts, members)).select(F.col("node").alias("set"), F.col("component").alias("class"))
     classed = persisted(members.where("n > 0").join(groups, "set", "left").withColumn("class", F.coalesce("class", "set")))
     least = classed.groupBy("class").agg(F.min("key").alias("component"))
     return (classed.join(least, "class").select("key", F.col("n").alias("n_shingles"), "component")
