@@ -21,8 +21,8 @@ from pyspark.sql import types as T
 
 from upvote.llm import hashing
 from upvote.llm.bitmaps import bitmap_of, in_bitmap
-from upvote.llm.rows import broadcast_small, persisted, row_key
-from upvote.llm.set_join import link_sets, set_key, set_marks, shingle_sets
+from upvote.llm.rows import Stored, broadcast_small, persisted, row_key
+from upvote.llm.set_join import link_sets, packed_keys, packed_sets, set_marks
 
 LEAST_WORDS = 25
 BANDS = 12
@@ -110,13 +110,11 @@ def _passages(batches):
                  pa.array(whole), pa.array(small), text], names=["doc", "version", "place", "last", "whole", "small", "text"])
 
 
-def _bands(sets: list[np.ndarray]) -> np.ndarray:
-    """MinHash bands of each set, one row per set."""
-    sizes = np.array([len(s) for s in sets])
-    starts, every = np.cumsum(sizes) - sizes, np.concatenate(sets)
-    bands = np.zeros((len(sets), BANDS), dtype=np.uint64)
+def _bands(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """MinHash bands of each set, one row per set; no set is empty."""
+    bands = np.zeros((len(starts), BANDS), dtype=np.uint64)
     for i, salt in enumerate(_SALTS):
-        low = np.minimum.reduceat(hashing.mix(every ^ salt), starts)
+        low = np.minimum.reduceat(hashing.mix(shingles ^ salt), starts)
         bands[:, i // BAND_ROWS] = hashing.mix(bands[:, i // BAND_ROWS] + low + np.uint64(i))
     return bands
 
@@ -128,16 +126,15 @@ def _describe(batches):
     """Passages with their shingle set's number and size; its bands stand at one passage of those nearby that share it."""
     for batch in _passages(batches):
         for part in hashing.slices(batch):
-            sets = shingle_sets(part)
-            if not sets:
+            shingles, offsets = packed_sets(part)
+            if not len(shingles):
                 continue
-            keys = np.array([set_key(s) for s in sets], dtype=np.int64)
-            first = np.sort(np.unique(keys, return_index=True)[1])
-            held = np.zeros(len(sets), dtype=np.int32)
-            held[first] = BANDS
+            keys = packed_keys(shingles, offsets)
+            held = np.zeros(len(keys), dtype=np.int32)
+            held[np.unique(keys, return_index=True)[1]] = BANDS
             bands = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(held))), pa.int32()),
-                                             pa.array(_bands([sets[i] for i in first]).ravel().view(np.int64)))
-            yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(keys), pa.array([len(s) for s in sets], pa.int32()), bands],
+                                             pa.array(_bands(shingles, offsets[:-1])[held > 0].ravel().view(np.int64)))
+            yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(keys), pa.array(np.diff(offsets), pa.int32()), bands],
                                              names=[*part.schema.names[:-1], "set", "n", "bands"])
 
 
@@ -147,11 +144,13 @@ def _marks(wanted: np.ndarray):
         seen = set()
         for batch in _passages(batches):
             for part in hashing.slices(batch):
-                sets = {set_key(s): s for s in shingle_sets(part)}
-                keys = np.array(list(sets), dtype=np.int64)
-                new = [k for k in keys[in_bitmap(wanted, keys.view(np.uint64))].tolist() if k not in seen]
+                shingles, offsets = packed_sets(part)
+                keys = packed_keys(shingles, offsets)
+                held = np.flatnonzero(in_bitmap(wanted, keys.view(np.uint64)))
+                new = {k: i for k, i in zip(keys[held].tolist(), held.tolist()) if k not in seen}
                 seen.update(new)
-                yield pa.RecordBatch.from_arrays([pa.array(new, pa.int64()), pa.array([set_marks(sets[k]) for k in new], pa.binary())], names=["set", "marks"])
+                yield pa.RecordBatch.from_arrays([pa.array(list(new), pa.int64()), pa.array([set_marks(shingles[offsets[i]:offsets[i + 1]]) for i in new.values()], pa.binary())],
+                                                 names=["set", "marks"])
     return marks
 
 
@@ -159,19 +158,22 @@ def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """Passages to remove: ``doc`` (see ``row_key``), ``version`` (a hash of the text), ``place`` and ``last``, the numbers of its first and last piece."""
     texts = (docs.where(F.length(text_col) >= 2 * LEAST_WORDS - 1)
              .select(row_key(id_col, text_col).alias("doc"), F.xxhash64(text_col).alias("version"), F.split(text_col, _PIECE_ENDS).alias("pieces")))
-    members = persisted(texts.mapInArrow(_describe, _MEMBERS))
+    described = Stored(texts.mapInArrow(_describe, _MEMBERS))
     near = "PARTITION BY shingle ORDER BY n, set"
-    lists = persisted(members.select(F.explode("bands").alias("shingle"), "set", "n")
+    lists = persisted(described.rows.select(F.explode("bands").alias("shingle"), "set", "n")
                       .selectExpr("*", f"lag(n) OVER ({near}) AS smaller", f"lead(n) OVER ({near}) AS larger")
                       .where("80 * n <= 100 * smaller OR 80 * larger <= 100 * n")
                       .select("shingle", "set", "n", F.lit(0).alias("place")).distinct())
-    alone = lists.groupBy("shingle").agg(F.min("set").alias("low"), F.max("set").alias("high")).where("low <> high")
-    candidates = persisted(lists.join(alone.select("shingle"), "shingle", "left_semi").select("set").distinct())
+    members = Stored(described.rows.drop("bands", "n"))
+    described.drop()
+    several = lists.groupBy("shingle").agg(F.min("set").alias("low"), F.max("set").alias("high")).where("low <> high")
+    candidates = persisted(lists.join(several.select("shingle"), "shingle", "left_semi").select("set").distinct())
     marks = persisted(texts.mapInArrow(_marks(bitmap_of(candidates, "set")), "set long, marks binary").dropDuplicates(["set"]))
     groups = link_sets(lists, lambda wanted: marks)
-    classed = persisted(members.drop("bands", "n").join(groups.select(F.col("node").alias("set"), F.col("component").alias("class")), "set", "left")
+    classed = persisted(members.rows.join(groups.select(F.col("node").alias("set"), F.col("component").alias("class")), "set", "left")
                         .select("doc", "version", "place", "last", F.coalesce("class", "set").alias("class"),
                                 F.explode(F.array_compact(F.array(F.when(F.col("whole"), 1), F.when(F.col("small"), 0)))).alias("level")))
+    members.drop()
     where = F.struct("doc", "version", "place")
     first = classed.groupBy("class", "level").agg(F.min(where).alias("first"), F.max(where).alias("final")).where("first <> final")
     return classed.join(first, ["class", "level"]).where(where != F.col("first")).select("doc", "version", "place", "last").distinct()

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from upvote.workspace import shared_dir
+from upvote.workspace import job_dir, shared_dir
 
 BROADCAST_ROWS = 1_000_000
 
@@ -24,6 +26,22 @@ def persisted(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+class Stored:
+    """A table written as Parquet to the shared folder, smaller there than a checkpoint.
+
+    ``rows`` reads it; ``drop`` removes it once nothing needs it any more.
+    """
+
+    def __init__(self, df: DataFrame):
+        self.spark, self._path = df.sparkSession, f"{job_dir(df.sparkSession, 'stored')}/{uuid.uuid4().hex}"
+        df.write.parquet(self._path)
+        self.rows = self.spark.read.schema(df.schema).parquet(self._path)
+
+    def drop(self) -> None:
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._path)
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def broadcast_small(df: DataFrame) -> DataFrame:
     """Broadcast a narrow table of at most a million rows; leave a larger one to a shuffle join."""
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df

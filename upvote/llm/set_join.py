@@ -50,6 +50,27 @@ def set_key(shingles: np.ndarray) -> int:
     return int(hashing.mix(both + np.arange(2, dtype=np.uint64)).sum(dtype=np.uint64).view(np.int64))
 
 
+def packed_sets(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The sets of ``shingle_sets`` one after the other, and where each starts and ends; quick for many short texts."""
+    shingles, rows = hashing.shingle_hashes(*hashing.word_hashes(part.column("text")))
+    row = np.repeat(np.arange(len(rows) - 1), np.diff(rows))
+    order = np.lexsort((shingles, row))
+    shingles, row = shingles[order], row[order]
+    new = np.append(True, (shingles[1:] != shingles[:-1]) | (row[1:] != row[:-1]))[:len(row)]
+    return shingles[new], np.searchsorted(row[new], np.arange(len(rows)))
+
+
+def packed_keys(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """``set_key`` of each packed set."""
+    held = np.flatnonzero(np.diff(offsets))
+    keys = np.zeros(len(offsets) - 1, dtype=np.int64)
+    if len(held):
+        sums = np.add.reduceat(shingles, offsets[held])
+        mixed = np.bitwise_xor.reduceat(hashing.mix(shingles), offsets[held])
+        keys[held] = (hashing.mix(sums) + hashing.mix(mixed + np.uint64(1))).view(np.int64)
+    return keys
+
+
 def set_marks(shingles: np.ndarray) -> bytes:
     """A set as sorted 32-bit numbers."""
     return np.sort((shingles >> np.uint64(32)).astype(np.uint32)).tobytes()
