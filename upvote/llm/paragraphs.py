@@ -161,13 +161,13 @@ def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     described = Stored(texts.mapInArrow(_describe, _MEMBERS))
     near = "PARTITION BY shingle ORDER BY n, set"
     lists = persisted(described.rows.select(F.explode("bands").alias("shingle"), "set", "n")
-                      .selectExpr("*", f"lag(n) OVER ({near}) AS smaller", f"lead(n) OVER ({near}) AS larger")
-                      .where("80 * n <= 100 * smaller OR 80 * larger <= 100 * n")
+                      .selectExpr("*", f"lag(n) OVER ({near}) AS smaller", f"lead(n) OVER ({near}) AS larger",
+                                  "min(set) OVER (PARTITION BY shingle) AS low", "max(set) OVER (PARTITION BY shingle) AS high")
+                      .where("low <> high AND (80 * n <= 100 * smaller OR 80 * larger <= 100 * n)")
                       .select("shingle", "set", "n", F.lit(0).alias("place")).distinct())
     members = Stored(described.rows.drop("bands", "n"))
     described.drop()
-    several = lists.groupBy("shingle").agg(F.min("set").alias("low"), F.max("set").alias("high")).where("low <> high")
-    candidates = persisted(lists.join(several.select("shingle"), "shingle", "left_semi").select("set").distinct())
+    candidates = persisted(lists.select("set").distinct())
     marks = persisted(texts.mapInArrow(_marks(bitmap_of(candidates, "set")), "set long, marks binary").dropDuplicates(["set"]))
     groups = link_sets(lists, lambda wanted: marks)
     classed = persisted(members.rows.join(groups.select(F.col("node").alias("set"), F.col("component").alias("class")), "set", "left")
