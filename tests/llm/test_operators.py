@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions
 
 from upvote.llm import decontamination, language, language_model, licenses, neighbors, paragraphs, pieces, set_join, toxicity, urls
 from upvote.llm.components import connected_components
@@ -208,3 +209,14 @@ def test_language_model_counts_and_beats_word_counts(spark):
     assert (got[300].n_tokens, got[300].n_known, got[301].n_tokens, got[301].n_known) == (1, 1, 2, 1)
     assert got[0].train_tokens == 250 * 51
     assert sum(got[i].score for i in range(250, 300)) > sum(got[i].base_score for i in range(250, 300))
+
+
+def test_words_never_seen_are_less_likely_than_rare_ones(spark):
+    # Made-up texts with more words than the model has dishes for.
+    rng = random.Random(1)
+    texts = [[f"{w}{i}x{j}" for j, w in enumerate(words(rng, 100))] for i in range(100)]
+    rare = sorted(sum(texts, []), key=lambda w: w[::-1])
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)] + [(1000, " ".join(rare)), (1001, " ".join(f"zz{i}" for i in range(len(rare))))]
+    scored = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), functions.col("doc_id") < 1000)
+    score = {r.key: r.score for r in scored.where("key >= 1000").collect()}
+    assert score[1001] < score[1000]

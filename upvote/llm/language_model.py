@@ -118,7 +118,7 @@ def sample_seatings(counts: np.ndarray, seed: int = 11) -> np.ndarray:
     return np.log10(mean / SEATINGS)
 
 
-def _score_known(frequent: FrequentWords, seating: np.ndarray, base_total: float):
+def _score_known(frequent: FrequentWords, seating: np.ndarray, base_total: float, share: float):
     """Per text: tokens, and sums over those whose word was sent to the task."""
     def score(batches):
         for batch in batches:
@@ -128,7 +128,7 @@ def _score_known(frequent: FrequentWords, seating: np.ndarray, base_total: float
                 dish = seating[_restaurants(rank, rows), np.minimum(rank, DISHES)]
                 known = count > 0
                 base = np.where(known, np.log10((count + 0.1) / base_total), 0.0)
-                rare = np.where(known & (rank >= DISHES), np.log10(np.maximum(count - DISCOUNT, 0.1)), 0.0)
+                rare = np.where(known & (rank >= DISHES), np.log10(np.maximum(count - DISCOUNT, 0) + share), 0.0)
                 sums = [np.add.reduceat(x, rows[:-1]) for x in (known.astype(np.int64), (rank >= DISHES).astype(np.int64), base, dish + rare)]
                 yield pa.RecordBatch.from_arrays([part.column("key"), pa.array(np.diff(rows)), *map(pa.array, sums)],
                                                  names=["key", "n_tokens", "n_known", "n_rare", "base", "score"])
@@ -167,6 +167,8 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     base_total = n + 0.1 * (v + 1)
     served = int(frequent.counts[frequent.rank < DISHES].sum())
     n_rare, v_rare = n - served, max(v - DISHES, 0)
+    # What the discounts leave over goes in equal parts to every rare word and to one word never seen.
+    share = (STRENGTH + DISCOUNT * v_rare) / (v_rare + 1)
 
     cells = (taught.mapInArrow(_count_customers(frequent), "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))).toArrow()
     customers = np.zeros((CONTEXTS + 1) * (DISHES + 1), np.int64)
@@ -176,13 +178,13 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     keyed = rows.select(F.xxhash64("id", "text").alias("key"), "id", "text")
     copies = keyed.groupBy("key").agg(F.first("id").alias("id"), F.count("*").alias("copies"))
     known = keyed.select("key", "text").mapInArrow(
-        _score_known(frequent, seating, base_total), "key long, n_tokens long, n_known long, n_rare long, base double, score double")
+        _score_known(frequent, seating, base_total, share), "key long, n_tokens long, n_known long, n_rare long, base double, score double")
     known = known.dropDuplicates(["key"])
     found = (keyed.select("key", "text").mapInArrow(_other_words(frequent), "key long, word long").groupBy("key", "word").agg(F.count("*").alias("times"))
              .join(counts, "word", "left").groupBy("key")
              .agg(F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("more_known"),
                   F.sum(F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + 0.1) / base_total)).alias("more_base"),
-                  F.sum(F.col("times") * F.log10(F.coalesce(F.col("n") - DISCOUNT, F.lit(STRENGTH + DISCOUNT * v_rare)))).alias("more_score")))
+                  F.sum(F.col("times") * F.log10(F.coalesce(F.col("n") - DISCOUNT, F.lit(0.0)) + share)).alias("more_score")))
     return (copies.join(known, "key").join(found, "key", "left")
             .select(F.col("id").alias("key"), "n_tokens", (F.col("n_known") + F.coalesce(F.col("more_known") / F.col("copies"), F.lit(0.0))).cast("long").alias("n_known"),
                     F.lit(n).cast("long").alias("train_tokens"), (F.col("base") + F.coalesce(F.col("more_base") / F.col("copies"), F.lit(0.0))).alias("base_score"),
