@@ -211,12 +211,55 @@ def test_language_model_counts_and_beats_word_counts(spark):
     assert sum(got[i].score for i in range(250, 300)) > sum(got[i].base_score for i in range(250, 300))
 
 
-def test_words_never_seen_are_less_likely_than_rare_ones(spark):
-    # Made-up texts with more words than the model has dishes for.
+def test_tables_are_drawn_as_all_arrangements_foretell():
+    def arrangements(sizes, left, weight):
+        if not left:
+            yield len(sizes), weight
+            return
+        yield from arrangements([*sizes, 1], left - 1, weight * 0.4)
+        for i, size in enumerate(sizes):
+            yield from arrangements([*sizes[:i], size + 1, *sizes[i + 1:]], left - 1, weight * (size - language_model.DISCOUNT))
+
+    drawn = language_model.draw_tables(np.full(40000, 5), np.full(40000, 0.4), np.random.default_rng(1))
+    weight = np.zeros(6)
+    for tables, w in arrangements([], 5, 1.0):
+        weight[tables] += w
+    assert np.abs(np.bincount(drawn.astype(int), minlength=6) / 40000 - weight / weight.sum()).max() < 0.01
+    many = language_model.draw_tables(np.array([0, 1, 10**6]), np.full(3, 0.4), np.random.default_rng(1))
+    assert many[0] == 0 and many[1] == 1 and 1 <= many[2] < 1000
+
+
+def test_probabilities_after_a_word_sum_to_one(spark):
+    rng, size = np.random.default_rng(2), 12
+    counts = rng.poisson(rng.choice([0, 1, 90], (size, size)))
+    pairs = spark.createDataFrame([(int(p), int(n), True) for p, n in enumerate(counts.ravel()) if n], "pair long, n long, asked boolean").coalesce(1)
+    states = language_model.sample_seatings(pairs, size)
+    chance = language_model._backing(states, np.arange(size * size))
+    for r in pairs.mapInArrow(language_model._gains(states), "pair long, n long, asked boolean, over_once double, over_never double").collect():
+        chance[r.pair] *= 10 ** r.over_never
+    assert np.allclose(chance.reshape(size, size).sum(axis=1), counts.sum(axis=1) + language_model.STRENGTH)
+
+
+def test_scores_do_not_depend_on_what_is_sent_to_tasks(spark, monkeypatch):
+    rng = random.Random(8)
+    known = words(rng, 30)
+    rows = [(i, " ".join(rng.choices(known, k=40))) for i in range(60)] + [(7, "a b"), (7, "a b"), (61, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    want = sorted((r.key, r.n_tokens, r.score) for r in language_model.score_texts(table, functions.col("doc_id") < 50).collect())
+    monkeypatch.setattr(language_model, "SENT_PAIRS", 3)
+    got = sorted((r.key, r.n_tokens, r.score) for r in language_model.score_texts(table, functions.col("doc_id") < 50).collect())
+    assert len(got) == 62
+    assert np.allclose(got, want, atol=1e-3)
+
+
+@pytest.mark.parametrize("vocabulary_size", [2000, 500_000])
+def test_words_never_seen_are_less_likely_than_rare_ones(spark, vocabulary_size):
+    # Made-up texts with more words than the smaller vocabulary holds.
     rng = random.Random(1)
     texts = [[f"{w}{i}x{j}" for j, w in enumerate(words(rng, 100))] for i in range(100)]
     rare = sorted(sum(texts, []), key=lambda w: w[::-1])
     rows = [(i, " ".join(t)) for i, t in enumerate(texts)] + [(1000, " ".join(rare)), (1001, " ".join(f"zz{i}" for i in range(len(rare))))]
-    scored = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), functions.col("doc_id") < 1000)
+    scored = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), functions.col("doc_id") < 1000,
+                                        vocabulary_size=vocabulary_size)
     score = {r.key: r.score for r in scored.where("key >= 1000").collect()}
     assert score[1001] < score[1000]
