@@ -234,10 +234,10 @@ def test_probabilities_after_a_word_sum_to_one(spark):
     counts = rng.poisson(rng.choice([0, 1, 90], (size, size)))
     pairs = spark.createDataFrame([(int(p), int(n), True) for p, n in enumerate(counts.ravel()) if n], "pair long, n long, asked boolean").coalesce(1)
     states = language_model.sample_seatings(pairs, size)
-    chance = language_model._backing(states, np.arange(size * size))
-    for r in pairs.mapInArrow(language_model._gains(states), "pair long, n long, asked boolean, over_once double, over_never double").collect():
+    chance = language_model._backing(states, *np.divmod(np.arange(size * size), size))
+    for r in language_model.pair_gains(pairs, states).collect():
         chance[r.pair] *= 10 ** r.over_never
-    assert np.allclose(chance.reshape(size, size).sum(axis=1), counts.sum(axis=1) + language_model.STRENGTH)
+    assert np.allclose(chance.reshape(size, size).sum(axis=1), counts.sum(axis=1) + language_model.STRENGTH, rtol=1e-4)
 
 
 def test_scores_do_not_depend_on_what_is_sent_to_tasks(spark, monkeypatch):

@@ -65,7 +65,7 @@ class Vocabulary:
         place = np.empty(len(words), np.int64)
         place[np.lexsort((words, -counts))] = np.arange(len(words))
         order = np.argsort(words)
-        self.words, self.counts, self.place = words[order], counts[order], place[order]
+        self.words, self.place = words[order], place[order].astype(np.int32)
         self.size = len(words) + 1
         self.customers = np.append(-np.sort(-counts), total - counts.sum())
 
@@ -76,7 +76,8 @@ class Vocabulary:
         at = np.searchsorted(self.words, words)
         at[at == len(self.words)] = 0
         known = self.words[at] == words
-        return np.where(known, self.counts[at], 0), np.where(known, self.place[at], self.size - 1)
+        place = np.where(known, self.place[at], self.size - 1).astype(np.int64)
+        return np.where(known, self.customers[place], 0), place
 
     def pairs(self, place: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """Number of each token's pair with the word before it; a text's first word follows an end."""
@@ -146,21 +147,20 @@ class Sums:
     def __init__(self, by_context: np.ndarray, by_dish: np.ndarray, rng: np.random.Generator):
         size = len(by_dish)
         top = draw_tables(by_dish.astype(np.int64), np.full(size, (STRENGTH + DISCOUNT * np.count_nonzero(by_dish)) / size), rng)
-        self.back = STRENGTH + DISCOUNT * by_context
-        self.parent = (by_dish - DISCOUNT * top + (STRENGTH + DISCOUNT * top.sum()) / size) / (by_dish.sum() + STRENGTH)
+        self.back = (STRENGTH + DISCOUNT * by_context).astype(np.float32)
+        parent = (by_dish - DISCOUNT * top + (STRENGTH + DISCOUNT * top.sum()) / size) / (by_dish.sum() + STRENGTH)
+        self.parent = parent.astype(np.float32)
 
-    def new_table(self, pairs: np.ndarray) -> np.ndarray:
-        """Weight of opening a table for each pair's second word in the restaurant of its first."""
-        context, dish = np.divmod(pairs, len(self.parent))
-        return self.back[context] * self.parent[dish]
+    def new_table(self, context: np.ndarray, dish: np.ndarray) -> np.ndarray:
+        """Weight of opening a table for each dish in the restaurant of its context."""
+        return self.back[context].astype(float) * self.parent[dish]
 
 
-def _draw(batch: pa.RecordBatch, sums: Sums | None, sweep: int) -> np.ndarray:
+def _draw(n: np.ndarray, context: np.ndarray, dish: np.ndarray, sums: Sums | None, sweep: int) -> np.ndarray:
     """Tables of a batch of pairs; the same in every pass over it.  Without sums, one for each pair."""
-    pairs, n = batch.column("pair").to_numpy(), batch.column("n").to_numpy()
-    if sums is None or not len(pairs):
+    if sums is None or not len(n):
         return np.minimum(n, 1).astype(float)
-    return draw_tables(n, sums.new_table(pairs), np.random.default_rng([sweep, int(pairs[0])]))
+    return draw_tables(n, sums.new_table(context, dish), np.random.default_rng([sweep, int(context[0]), int(dish[0])]))
 
 
 def _sweep(size: int, sums: Sums | None, sweep: int):
@@ -168,46 +168,64 @@ def _sweep(size: int, sums: Sums | None, sweep: int):
     def seat(batches):
         total = np.zeros((2, size))
         for batch in batches:
-            tables = _draw(batch, sums, sweep)
-            for side, place in enumerate(np.divmod(batch.column("pair").to_numpy(), size)):
-                total[side] += np.bincount(place, tables, minlength=size)
+            places = np.divmod(batch.column("pair").to_numpy(), size)
+            tables = _draw(batch.column("n").to_numpy(), *places, sums, sweep)
+            for side, place in enumerate(places):
+                np.add.at(total[side], place, tables)
         used = np.flatnonzero(total.any(axis=0))
         yield pa.RecordBatch.from_arrays([pa.array(used), *map(pa.array, total[:, used])], names=["place", "context", "dish"])
     return seat
 
 
+def _tables_by_word(pairs: DataFrame, size: int, sums: Sums | None = None, sweep: int = 0) -> np.ndarray:
+    got = (pairs.select("pair", "n").mapInArrow(_sweep(size, sums, sweep), "place long, context double, dish double")
+           .groupBy("place").agg(F.sum("context").alias("context"), F.sum("dish").alias("dish")).toArrow())
+    total = np.zeros((2, size))
+    total[:, got.column("place").to_numpy()] = got.column("context").to_numpy(), got.column("dish").to_numpy()
+    return total
+
+
 def sample_seatings(pairs: DataFrame, size: int, seed: int = 11) -> list[Sums]:
-    """Run the Gibbs sweeps; returns the sums before the first kept seating and after each one."""
+    """Run the Gibbs sweeps; returns the sums before the first kept seating and after each one.
+
+    A pair seen once always has one table, so the sweeps visit only the others.
+    """
     rng = np.random.default_rng(seed)
+    once = _tables_by_word(pairs.where("n = 1"), size)
     states = [None]
     for sweep in range(BURN_IN + SEATINGS):
-        got = (pairs.select("pair", "n").mapInArrow(_sweep(size, states[-1], sweep), "place long, context double, dish double")
-               .groupBy("place").agg(F.sum("context").alias("context"), F.sum("dish").alias("dish")).toArrow())
-        total = np.zeros((2, size))
-        total[:, got.column("place").to_numpy()] = got.column("context").to_numpy(), got.column("dish").to_numpy()
-        states.append(Sums(*total, rng))
+        states.append(Sums(*(once + _tables_by_word(pairs.where("n > 1"), size, states[-1], sweep)), rng))
     return states[-SEATINGS - 1:]
 
 
-def _backing(states: list[Sums], pairs: np.ndarray) -> np.ndarray:
+def _backing(states: list[Sums], context: np.ndarray, dish: np.ndarray) -> np.ndarray:
     """What the parent adds to each pair's customers, averaged over the seatings."""
-    return sum(s.new_table(pairs) for s in states[1:]) / SEATINGS
+    return sum(s.new_table(context, dish) for s in states[1:]) / SEATINGS
 
 
 def _gains(states: list[Sums]):
-    """Log10 gain of each pair's averaged probability over that of a pair seen once, and never."""
     def gain(batches):
         for batch in batches:
-            pairs, n = batch.column("pair").to_numpy(), batch.column("n").to_numpy()
-            tables = sum(_draw(batch, s, BURN_IN + i) for i, s in enumerate(states[:-1])) / SEATINGS
-            never = _backing(states, pairs)
+            places, n = np.divmod(batch.column("pair").to_numpy(), len(states[-1].parent)), batch.column("n").to_numpy()
+            tables = sum(_draw(n, *places, s, BURN_IN + i) for i, s in enumerate(states[:-1])) / SEATINGS
+            never = _backing(states, *places)
             found = np.log10(n - DISCOUNT * tables + never)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("pair"), batch.column("n"), batch.column("asked"), pa.array(found - np.log10(1 - DISCOUNT + never)),
-                 pa.array(found - np.log10(never))], names=["pair", "n", "asked", "over_once", "over_never"])
+                [batch.column("pair"), batch.column("n"), pa.array((found - np.log10(1 - DISCOUNT + never)).astype(np.float32)),
+                 pa.array((found - np.log10(never)).astype(np.float32))], names=["pair", "n", "over_once", "over_never"])
     return gain
 
 
+def pair_gains(pairs: DataFrame, states: list[Sums]) -> DataFrame:
+    """Log10 gain of each pair's averaged probability over that of a pair seen once, and never.
+
+    A pair seen once has a row only if a text outside the training asks for it.
+    """
+    often, once = (pairs.where(which).select("pair", "n").mapInArrow(_gains(states), "pair long, n long, over_once float, over_never float")
+                   for which in ("n > 1", "n = 1 AND asked"))
+    return often.union(once)
+
+
 def _marks(batches):
     for batch in batches:
         yield pa.RecordBatch.from_arrays([pa.array(hashing.mix(batch.column("pair").to_numpy().view(np.uint64)).view(np.int64))], names=["mark"])
@@ -240,8 +258,9 @@ def _score_known(vocabulary: Vocabulary, states: list[Sums], frequent: FrequentP
                 taught = np.repeat(part.column("training").to_numpy(zero_copy_only=False), np.diff(rows))
                 count, place = vocabulary.find(words)
                 pairs = vocabulary.pairs(place, rows)
+                context = pairs // vocabulary.size
                 # A pair of a training text was seen once at least; what more is known of it is added as a gain.
-                chance = np.log10((_backing(states, pairs) + taught * (1 - DISCOUNT)) / (vocabulary.customers[pairs // vocabulary.size] + STRENGTH))
+                chance = np.log10((_backing(states, context, place) + taught * (1 - DISCOUNT)) / (vocabulary.customers[context] + STRENGTH))
                 known = count > 0
                 base = np.where(known, np.log10((count + 0.1) / base_total), 0.0)
                 sums = [np.add.reduceat(x, rows[:-1]) for x in (known.astype(np.int64), (~known).astype(np.int64), base, chance + frequent.find(pairs, taught)[1])]
@@ -301,9 +320,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     pairs = Stored(rows.select("text", "training").mapInArrow(_count_pairs(vocabulary), "pair long, n long, asked boolean")
                    .groupBy("pair").agg(F.sum("n").alias("n"), F.max("asked").alias("asked")).where("n > 0"))
     states = sample_seatings(pairs.rows, vocabulary.size)
-    # A pair seen once, in a training text, needs no gain unless another text asks for it.
-    gains = Stored(pairs.rows.mapInArrow(_gains(states), "pair long, n long, asked boolean, over_once double, over_never double")
-                   .where("n > 1 OR asked").drop("asked"))
+    gains = Stored(pair_gains(pairs.rows, states))
     pairs.drop()
     frequent = FrequentPairs(most_frequent(gains.rows, SENT_PAIRS).toArrow())
     held = bitmap_of(gains.rows.select("pair").mapInArrow(_marks, "mark long"), "mark")

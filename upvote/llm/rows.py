@@ -35,6 +35,8 @@ class Stored:
     def __init__(self, df: DataFrame):
         self.spark, self._path = df.sparkSession, f"{job_dir(df.sparkSession, 'stored')}/{uuid.uuid4().hex}"
         df.write.parquet(self._path)
+        # Spark removes shuffle files once its driver has collected the plan that made them, which can take half an hour.
+        self.spark.sparkContext._jvm.System.gc()
         self.rows = self.spark.read.schema(df.schema).parquet(self._path)
 
     def drop(self) -> None:
