@@ -41,7 +41,7 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _count(batches):
     for batch in batches:
-        for part in hashing.slices(batch, most=8 * hashing.BATCH_BYTES):
+        for part in hashing.slices(batch, most=2 * hashing.BATCH_BYTES):
             words, counts = np.unique(_tokens(part.column("text"))[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], names=["word", "n"])
 
@@ -90,7 +90,7 @@ def _count_pairs(vocabulary: Vocabulary):
     """Occurrences of each pair in training texts, and whether another text holds it."""
     def count(batches):
         for batch in batches:
-            for part in hashing.slices(batch, most=8 * hashing.BATCH_BYTES):
+            for part in hashing.slices(batch, most=2 * hashing.BATCH_BYTES):
                 words, rows = _tokens(part.column("text"))
                 taught = np.repeat(part.column("training").to_numpy(zero_copy_only=False), np.diff(rows))
                 pairs, at = np.unique(vocabulary.pairs(vocabulary.find(words)[1], rows), return_inverse=True)
