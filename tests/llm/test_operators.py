@@ -161,6 +161,12 @@ def test_language_of_held_out_texts(spark):
     assert all(r.lang == r.lang_pred for r in language.identify_language(table.where("doc_id >= 60").union(odd), model).collect())
 
 
+def test_no_language_is_told_when_none_was_learned(spark):
+    table = spark.createDataFrame([(1, "some words", None), (2, None, "en")], "doc_id long, text string, lang string")
+    model = language.fit_languages(table)
+    assert {(r.lang_pred, r.score) for r in language.identify_language(table, model).collect()} == {("und", 0.0)}
+
+
 def test_nearest_neighbours_equal_brute_force(spark):
     rng = np.random.default_rng(4)
     x = rng.standard_normal((300, 16))

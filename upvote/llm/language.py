@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from upvote.llm import hashing
+from upvote.llm.rows import spread
 
 MAX_ORDER = 3
 SAMPLE_ROWS = 3000
@@ -134,7 +135,7 @@ def _count_runs(batches):
 def _compile(languages: list[str], found: list) -> LanguageModel:
     """Costs of every run seen in any language, from the shortest contexts up."""
     key = np.array([r["run"] for r in found], dtype=np.int64).view(np.uint64)
-    column = np.array([languages.index(r["language"]) for r in found])
+    column = np.array([languages.index(r["language"]) for r in found], dtype=np.int64)
     count = np.array([r["n"] for r in found], dtype=float)
     model = LanguageModel(languages, [], [])
     for order in range(MAX_ORDER + 1):
@@ -168,10 +169,10 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", language_col: str
     its whole text.  Rows without a text or language are left out.
     """
     rows = (labelled.where(F.col(text_col).isNotNull() & F.col(language_col).isNotNull())
-            .select(F.pmod(F.xxhash64(F.col(id_col)), F.lit(1_000_000)).alias("h"),
+            .select(spread(F.xxhash64(F.col(id_col))).alias("h"),
                     F.col(text_col).alias("text"), F.col(language_col).cast("string").alias("language")))
     share = min(1.0, sample_rows / max(rows.count(), 1))
-    found = (rows.where(F.col("h") < int(share * 1_000_000)).select("text", "language")
+    found = (rows.where(F.col("h") < share).select("text", "language")
              .mapInArrow(_count_runs, "language string, run long, n long")
              .groupBy("language", "run").agg(F.sum("n").alias("n")).where("n > 1").collect())
     return _compile(sorted({r["language"] for r in found}), found)

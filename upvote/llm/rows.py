@@ -17,6 +17,11 @@ def row_key(id_col: str, text_col: str) -> Column:
     return F.coalesce(F.col(id_col).cast("long"), F.xxhash64(text_col))
 
 
+def spread(hashed: Column) -> Column:
+    """Number from 0 to below 1 for a hash, in steps fine enough to pick a small sample of any table."""
+    return (F.pmod(hashed, F.lit(1_000_000)) + F.pmod(F.xxhash64(hashed), F.lit(1_000_000)) / 1e6) / 1e6
+
+
 def persisted(df: DataFrame) -> DataFrame:
     """Write a table to the shared checkpoint folder and read it from there.
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from upvote.llm import hashing
-from upvote.llm.rows import persisted
+from upvote.llm.rows import persisted, spread
 
 NEGATIONS = "not never no nobody isn't aren't nicht kein keine pas jamais nunca ningún"
 TARGETS = "you your yours yourself du dich dir dein tu toi vous votre tú usted eres"
@@ -247,7 +247,7 @@ def fit_toxicity(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "t
                     F.col(label_col).cast("int").alias("label")))
     total = rows.count()
     share = min(1.0, sample_rows / max(total, 1))
-    rows = rows.where(F.pmod("h", F.lit(1_000_000)) < int(share * 1_000_000))
+    rows = rows.where(spread(F.col("h")) < share)
     half = F.pmod(F.floor(F.col("h") / 1_000_000), F.lit(2)).cast("int")
     rows = rows.select("text", "label", (F.col("label") + 2 * half).alias("part"))
     n = {r["part"]: r["count"] for r in rows.groupBy("part").count().collect()}
