@@ -28,12 +28,28 @@ LEAST_WORDS = 25
 BANDS = 12
 BAND_ROWS = 2
 
-_SALTS = hashing.mix(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64))
-
-
-# Text is split before and after line ends, and after sentences.
-_PIECE_ENDS = r"(?=\n)|(?<=\n)|(?<=[.!?]\s)(?!\n)|(?<=[\u3002\uff01\uff1f])"
-_SLICE_BYTES = 1 << 20
+_SALTS = hashing.mix(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
+
+_STOP = np.isin(np.arange(256), [ord(c) for c in ".!?"])
+_BLANK = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+_WIDE_STOPS = [np.frombuffer(c.encode(), np.uint8) for c in "\u3002\uff01\uff1f"]
+
+
+def _piece_edges(raw: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Where pieces of the texts start, and the end of the last: texts are cut before and after line ends, and after sentences."""
+    cut = np.zeros(len(raw) + 3, dtype=bool)
+    line = raw == 10
+    cut[:len(raw)] = line
+    cut[1:len(raw) + 1] |= line
+    stop = _STOP[raw[:-1]] & _BLANK[raw[1:]]
+    stop[rows[(rows > 0) & (rows < len(raw))] - 1] = False
+    cut[2:len(stop) + 2] |= stop
+    lead = np.flatnonzero(raw >= 0xE3)
+    lead = lead[lead + 2 < len(raw)]
+    for mark in _WIDE_STOPS:
+        cut[lead[(raw[lead] == mark[0]) & (raw[lead + 1] == mark[1]) & (raw[lead + 2] == mark[2])] + 3] = True
+    cut[rows] = True
+    return np.flatnonzero(cut[:len(raw) + 1])
 
 
 def _cuts(block: np.ndarray, words: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -53,34 +69,26 @@ def _cuts(block: np.ndarray, words: np.ndarray, values: np.ndarray) -> np.ndarra
     return cut | last
 
 
-def _runs(batch: pa.RecordBatch):
-    """The batch in runs of texts of about a megabyte, never splitting a text."""
-    lists = batch.column("pieces")
-    _, offsets = hashing.text_bytes(lists.flatten())
-    upto = offsets[np.concatenate(([0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy())))]
-    start = 0
-    while start < batch.num_rows:
-        end = max(int(np.searchsorted(upto, upto[start] + _SLICE_BYTES, side="right")) - 1, start + 1)
-        yield batch.slice(start, end - start)
-        start = end
-
-
 def _passages(batches):
-    """Passages of each text: first and last piece, whether it is a whole line and whether it is one not cut further."""
+    """Passages of each text and their shingle sets, as in ``packed_sets``.
+
+    A passage has its first and last piece, whether it is a whole line and whether it is one not cut further.
+    """
     for batch in batches:
-        for part in _runs(batch):
-            lists = part.column("pieces")
-            texts = lists.flatten()
-            sizes = lists.value_lengths().fill_null(0).to_numpy()
-            row = np.repeat(np.arange(len(sizes)), sizes)
-            place = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            raw, offsets = hashing.text_bytes(texts)
-            hashes, rows = hashing.word_hashes(texts)
-            words = np.diff(rows)
+        for part in hashing.slices(batch):
+            raw, rows = hashing.text_bytes(part.column("text"))
+            if not len(raw):
+                continue
+            edges = _piece_edges(raw, rows)
+            row = np.searchsorted(rows, edges[:-1], side="right") - 1
+            place = np.arange(len(row)) - np.searchsorted(row, row)
+            starts, ends, upto = hashing.word_spans(raw, edges)
+            hashes = hashing.span_hashes(hashing.running_sums(raw), starts, ends)
+            words = np.diff(upto)
             held = np.flatnonzero(words)
             if not len(held):
                 continue
-            newline = (np.diff(offsets) == 1) & (np.append(raw, 0)[offsets[:-1]] == 10)
+            newline = raw[edges[:-1]] == 10
             line = np.cumsum(newline | (place == 0))[held]
             long = np.bincount(line, words[held])[line] >= LEAST_WORDS
             fresh = np.append(True, (row[held][1:] != row[held][:-1]) | (line[1:] != line[:-1]) & (long[1:] | long[:-1]))
@@ -90,31 +98,33 @@ def _passages(batches):
             if not len(held):
                 continue
             sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes)))
-            ends = np.flatnonzero(_cuts(block, words[held], hashing.mix(sums[rows[held + 1]] - sums[rows[held]])))
+            ends = np.flatnonzero(_cuts(block, words[held], hashing.mix(sums[upto[held + 1]] - sums[upto[held]])))
             starts = np.concatenate(([0], ends[:-1] + 1))
-            edges = np.flatnonzero(np.append(block[1:] != block[:-1], True))
-            heads = np.concatenate(([0], edges[:-1] + 1))
-            single = np.isin(starts, heads) & np.isin(ends, edges)
+            tails = np.flatnonzero(np.append(block[1:] != block[:-1], True))
+            heads = np.concatenate(([0], tails[:-1] + 1))
+            single = np.isin(starts, heads) & np.isin(ends, tails)
             more = long[heads] & ~np.isin(heads, starts[single])
             first = held[np.concatenate((starts, heads[more]))]
-            last = held[np.concatenate((ends, edges[more]))]
+            last = held[np.concatenate((ends, tails[more]))]
             whole = np.concatenate((single & long[starts], np.ones(more.sum(), bool)))
             small = np.concatenate((np.ones(len(starts), bool), np.zeros(more.sum(), bool)))
+            shingles, _ = hashing.shingle_hashes(hashes, np.array([0, len(hashes)]))
+            size = upto[last + 1] - upto[first] - hashing.SHINGLE_WORDS + 1
+            offsets = np.concatenate(([0], np.cumsum(size)))
+            sets = packed_sets(shingles[np.arange(offsets[-1]) + np.repeat(upto[first] - offsets[:-1], size)], offsets)
             after = np.minimum(last + 1, len(row) - 1)
             opens = (place[first] == 0) | newline[first - 1]
             last = np.where(opens & newline[after] & (row[after] == row[last]), after, last)
-            data = raw.tobytes()
-            text = pa.array([data[i:j] for i, j in zip(offsets[first], offsets[last + 1])], pa.binary()).cast(pa.string())
             yield pa.RecordBatch.from_arrays(
                 [*(part.column(c).take(pa.array(row[first])) for c in ("doc", "version")), pa.array(place[first].astype(np.int32)), pa.array(place[last].astype(np.int32)),
-                 pa.array(whole), pa.array(small), text], names=["doc", "version", "place", "last", "whole", "small", "text"])
+                 pa.array(whole), pa.array(small)], names=["doc", "version", "place", "last", "whole", "small"]), *sets
 
 
 def _bands(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """MinHash bands of each set, one row per set; no set is empty."""
     bands = np.zeros((len(starts), BANDS), dtype=np.uint64)
     for i, salt in enumerate(_SALTS):
-        low = np.minimum.reduceat(hashing.mix(shingles ^ salt), starts)
+        low = np.minimum.reduceat(shingles * salt, starts)
         bands[:, i // BAND_ROWS] = hashing.mix(bands[:, i // BAND_ROWS] + low + np.uint64(i))
     return bands
 
@@ -124,40 +134,34 @@ _MEMBERS = "doc long, version long, place int, last int, whole boolean, small bo
 
 def _describe(batches):
     """Passages with their shingle set's number and size; its bands stand at one passage of those nearby that share it."""
-    for batch in _passages(batches):
-        for part in hashing.slices(batch):
-            shingles, offsets = packed_sets(part)
-            if not len(shingles):
-                continue
-            keys = packed_keys(shingles, offsets)
-            held = np.zeros(len(keys), dtype=np.int32)
-            held[np.unique(keys, return_index=True)[1]] = BANDS
-            bands = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(held))), pa.int32()),
-                                             pa.array(_bands(shingles, offsets[:-1])[held > 0].ravel().view(np.int64)))
-            yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(keys), pa.array(np.diff(offsets), pa.int32()), bands],
-                                             names=[*part.schema.names[:-1], "set", "n", "bands"])
+    for part, shingles, offsets in _passages(batches):
+        keys = packed_keys(shingles, offsets)
+        held = np.zeros(len(keys), dtype=np.int32)
+        held[np.unique(keys, return_index=True)[1]] = BANDS
+        bands = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(held))), pa.int32()),
+                                         pa.array(_bands(shingles, offsets[:-1])[held > 0].ravel().view(np.int64)))
+        yield pa.RecordBatch.from_arrays([*part.columns, pa.array(keys), pa.array(np.diff(offsets), pa.int32()), bands],
+                                         names=[*part.schema.names, "set", "n", "bands"])
 
 
 def _marks(wanted: np.ndarray):
     """Marks of the sets in a bitmap, each once a task."""
     def marks(batches):
         seen = set()
-        for batch in _passages(batches):
-            for part in hashing.slices(batch):
-                shingles, offsets = packed_sets(part)
-                keys = packed_keys(shingles, offsets)
-                held = np.flatnonzero(in_bitmap(wanted, keys.view(np.uint64)))
-                new = {k: i for k, i in zip(keys[held].tolist(), held.tolist()) if k not in seen}
-                seen.update(new)
-                yield pa.RecordBatch.from_arrays([pa.array(list(new), pa.int64()), pa.array([set_marks(shingles[offsets[i]:offsets[i + 1]]) for i in new.values()], pa.binary())],
-                                                 names=["set", "marks"])
+        for _, shingles, offsets in _passages(batches):
+            keys = packed_keys(shingles, offsets)
+            held = np.flatnonzero(in_bitmap(wanted, keys.view(np.uint64)))
+            new = {k: i for k, i in zip(keys[held].tolist(), held.tolist()) if k not in seen}
+            seen.update(new)
+            yield pa.RecordBatch.from_arrays([pa.array(list(new), pa.int64()), pa.array([set_marks(shingles[offsets[i]:offsets[i + 1]]) for i in new.values()], pa.binary())],
+                                             names=["set", "marks"])
     return marks
 
 
 def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Passages to remove: ``doc`` (see ``row_key``), ``version`` (a hash of the text), ``place`` and ``last``, the numbers of its first and last piece."""
     texts = (docs.where(F.length(text_col) >= 2 * LEAST_WORDS - 1)
-             .select(row_key(id_col, text_col).alias("doc"), F.xxhash64(text_col).alias("version"), F.split(text_col, _PIECE_ENDS).alias("pieces")))
+             .select(row_key(id_col, text_col).alias("doc"), F.xxhash64(text_col).alias("version"), F.col(text_col).alias("text")))
     described = Stored(texts.mapInArrow(_describe, _MEMBERS))
     near = "PARTITION BY shingle ORDER BY n, set"
     lists = persisted(described.rows.select(F.explode("bands").alias("shingle"), "set", "n")
@@ -180,18 +184,22 @@ def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
 
 @F.pandas_udf(T.StructType([T.StructField("text", T.StringType()), T.StructField("removed", T.IntegerType())]))
-def _without_places(pieces: pd.Series, places: pd.Series) -> pd.DataFrame:
-    """Texts put together from their pieces, less those at some places; a text that lost its end doesn't end in a line end."""
+def _without_places(whole: pd.Series, places: pd.Series) -> pd.DataFrame:
+    """Texts less their pieces at some places; a text that lost its last line doesn't end in a line end."""
     texts, removed = [], []
-    for parts, gone in zip(pieces, places):
-        if parts is None:
+    for text, gone in zip(whole, places):
+        if text is None:
             texts.append(None)
             removed.append(0)
             continue
-        gone = set(gone.tolist())
-        kept = "".join([piece for i, piece in enumerate(parts) if i not in gone])
-        texts.append(kept.removesuffix("\n") if len(parts) - 1 in gone else kept)
-        removed.append(sum(parts[i] != "\n" for i in gone))
+        data = text.encode()
+        raw = np.frombuffer(data, np.uint8)
+        edges = _piece_edges(raw, np.array([0, len(raw)]))
+        kept = np.ones(len(edges) - 1, dtype=bool)
+        kept[gone] = False
+        left = b"".join([data[edges[i]:edges[i + 1]] for i in np.flatnonzero(kept)]).decode()
+        texts.append(left if kept[-1] or text.endswith("\n") else left.removesuffix("\n"))
+        removed.append(int((~kept & (raw[edges[:-1]] != 10)).sum()))
     return pd.DataFrame({"text": texts, "removed": removed})
 
 
@@ -211,7 +219,7 @@ def drop_repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col:
                          F.xxhash64(text_col).alias("version"))
     text = F.col("row")[text_col]
     cut = (packed.join(broadcast_small(places), ["doc", "version"], "left")
-           .withColumn("left", _without_places(F.when(F.col("places").isNotNull(), F.split(text, _PIECE_ENDS)), "places")))
+           .withColumn("left", _without_places(F.when(F.col("places").isNotNull(), text), "places")))
     kept = F.when(F.col("places").isNull(), text).otherwise(F.col("left.text"))
     return cut.select(*[kept.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns if c != removed_col],
                       F.coalesce("left.removed", F.lit(0)).alias(removed_col))

@@ -50,14 +50,15 @@ def set_key(shingles: np.ndarray) -> int:
     return int(hashing.mix(both + np.arange(2, dtype=np.uint64)).sum(dtype=np.uint64).view(np.int64))
 
 
-def packed_sets(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The sets of ``shingle_sets`` one after the other, and where each starts and ends; quick for many short texts."""
-    shingles, rows = hashing.shingle_hashes(*hashing.word_hashes(part.column("text")))
-    row = np.repeat(np.arange(len(rows) - 1), np.diff(rows))
-    order = np.lexsort((shingles, row))
-    shingles, row = shingles[order], row[order]
-    new = np.append(True, (shingles[1:] != shingles[:-1]) | (row[1:] != row[:-1]))[:len(row)]
-    return shingles[new], np.searchsorted(row[new], np.arange(len(rows)))
+def packed_sets(shingles: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingles of each row, one row after the other, and where each row starts and ends; quick for many short rows."""
+    row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    own = shingles ^ hashing.mix(row.astype(np.uint64))
+    order = np.argsort(own)
+    own = own[order]
+    new = np.ones(len(row), dtype=bool)
+    new[order[1:][own[1:] == own[:-1]]] = False
+    return shingles[new], np.concatenate(([0], np.cumsum(new)))[offsets]
 
 
 def packed_keys(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
