@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from upvote.llm.rows import persisted
+from upvote.llm.rows import free_shuffle_files, persisted
 
 
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -32,6 +32,7 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
         small = large.join(lowest, "u")
         pairs = persisted(small.select(F.col("v").alias("u"), F.col("m").alias("v"))
                           .union(lowest.select("u", F.col("m").alias("v"))).distinct())
+        free_shuffle_files(pairs.sparkSession)
         now = pairs.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if now == state:
             break

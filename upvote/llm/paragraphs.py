@@ -12,6 +12,8 @@ of each component stays; whole lines and smaller passages are counted apart.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -21,12 +23,13 @@ from pyspark.sql import types as T
 
 from upvote.llm import hashing
 from upvote.llm.bitmaps import bitmap_of, in_bitmap
-from upvote.llm.rows import Stored, broadcast_small, persisted, row_key
+from upvote.llm.rows import Stored, broadcast_small, free_shuffle_files, persisted, row_key
 from upvote.llm.set_join import link_sets, packed_keys, packed_sets, set_marks
 
 LEAST_WORDS = 25
 BANDS = 12
 BAND_ROWS = 2
+BANDS_AT_ONCE = 4
 
 _SALTS = hashing.mix(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -158,21 +161,29 @@ def _marks(wanted: np.ndarray):
     return marks
 
 
-def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Passages to remove: ``doc`` (see ``row_key``), ``version`` (a hash of the text), ``place`` and ``last``, the numbers of its first and last piece."""
-    texts = (docs.where(F.length(text_col) >= 2 * LEAST_WORDS - 1)
-             .select(row_key(id_col, text_col).alias("doc"), F.xxhash64(text_col).alias("version"), F.col(text_col).alias("text")))
-    described = Stored(texts.mapInArrow(_describe, _MEMBERS))
+def _shared_bands(described: DataFrame, start: int) -> DataFrame:
+    """Index lists of the bands from ``start`` on that unequal sets of like sizes share; a few bands at once need less disk."""
     near = "PARTITION BY shingle ORDER BY n, set"
-    lists = persisted(described.rows.select(F.explode("bands").alias("shingle"), "set", "n")
+    lists = persisted(described.select(F.explode(F.slice("bands", start + 1, BANDS_AT_ONCE)).alias("shingle"), "set", "n")
                       .selectExpr("*", f"lag(n) OVER ({near}) AS smaller", f"lead(n) OVER ({near}) AS larger",
                                   "min(set) OVER (PARTITION BY shingle) AS low", "max(set) OVER (PARTITION BY shingle) AS high")
                       .where("low <> high AND (80 * n <= 100 * smaller OR 80 * larger <= 100 * n)")
                       .select("shingle", "set", "n", F.lit(0).alias("place")).distinct())
+    free_shuffle_files(described.sparkSession)
+    return lists
+
+
+def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Passages to remove: ``doc`` (see ``row_key``), ``version`` (a hash of the text), ``place`` and ``last``, the numbers of its first and last piece."""
+    texts = (docs.where(F.length(text_col) >= 2 * LEAST_WORDS - 1)
+             .select(row_key(id_col, text_col).alias("doc"), F.xxhash64(text_col).alias("version"), F.col(text_col).alias("text")))
+    described = Stored(texts.mapInArrow(_describe, _MEMBERS))
+    lists = reduce(DataFrame.union, [_shared_bands(described.rows, at) for at in range(0, BANDS, BANDS_AT_ONCE)])
     members = Stored(described.rows.drop("bands", "n"))
     described.drop()
     candidates = persisted(lists.select("set").distinct())
     marks = persisted(texts.mapInArrow(_marks(bitmap_of(candidates, "set")), "set long, marks binary").dropDuplicates(["set"]))
+    free_shuffle_files(docs.sparkSession)
     groups = link_sets(lists, lambda wanted: marks)
     classed = persisted(members.rows.join(groups.select(F.col("node").alias("set"), F.col("component").alias("class")), "set", "left")
                         .select("doc", "version", "place", "last", F.coalesce("class", "set").alias("class"),

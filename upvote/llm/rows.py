@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import gc
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from upvote.workspace import job_dir, shared_dir
@@ -31,6 +32,17 @@ def persisted(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def free_shuffle_files(spark: SparkSession) -> None:
+    """Have Spark remove the shuffle files behind tables that are stored by now and whose plans nothing refers to.
+
+    Spark does so once its driver has collected those plans, which can take half an hour.  Python's tables refer
+    to them until collected too, and Spark itself keeps the last job's plan, hence the small job.
+    """
+    gc.collect()
+    spark.range(1).groupBy("id").count().collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 class Stored:
     """A table written as Parquet to the shared folder, smaller there than a checkpoint.
 
@@ -40,8 +52,7 @@ class Stored:
     def __init__(self, df: DataFrame):
         self.spark, self._path = df.sparkSession, f"{job_dir(df.sparkSession, 'stored')}/{uuid.uuid4().hex}"
         df.write.parquet(self._path)
-        # Spark removes shuffle files once its driver has collected the plan that made them, which can take half an hour.
-        self.spark.sparkContext._jvm.System.gc()
+        free_shuffle_files(self.spark)
         self.rows = self.spark.read.schema(df.schema).parquet(self._path)
 
     def drop(self) -> None:

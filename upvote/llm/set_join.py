@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from upvote.llm import hashing
 from upvote.llm.components import connected_components
-from upvote.llm.rows import broadcast_small, persisted, row_key
+from upvote.llm.rows import broadcast_small, free_shuffle_files, persisted, row_key
 
 PERCENT = 80
 COMMON_FROM = 16
@@ -178,6 +178,7 @@ def _compare(pairs: DataFrame, marks) -> DataFrame:
     """Exact overlap of each pair of sets."""
     pairs = persisted(pairs)
     sets = marks(pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct())
+    free_shuffle_files(pairs.sparkSession)
     a = sets.select(F.col("set").alias("a"), F.col("marks").alias("marks_a"))
     b = sets.select(F.col("set").alias("b"), F.col("marks").alias("marks_b"))
     return persisted(pairs.join(a, "a").join(b, "b").select("a", "b", "n_a", "n_b", "marks_a", "marks_b")
@@ -246,7 +247,8 @@ def link_sets(lists: DataFrame, marks) -> DataFrame:
         pairs = _ordered(left.join(_side(state, "b"), "shingle").where("component_a <> component_b").where(_POSSIBLE))
         if compared is not None:
             pairs = _without_bounded(pairs.join(compared, ["a", "b"], "left_anti"), compared)
-        found = _compare(pairs, marks)
+        found, pairs = _compare(pairs, marks), None
+        free_shuffle_files(found.sparkSession)
         compared = found if compared is None else compared.union(found)
         if last:
             break
@@ -290,6 +292,7 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     lists = persisted(index.selectExpr("*", f"lag(n) OVER ({near}) AS smaller", f"lead(n) OVER ({near}) AS larger")
                       .where(f"{PERCENT} * n <= 100 * smaller OR {PERCENT} * larger <= 100 * n")
                       .select("shingle", "set", "n", "place").distinct())
+    free_shuffle_files(docs.sparkSession)
     groups = link_sets(lists, marks_of_texts(texts, members)).select(F.col("node").alias("set"), F.col("component").alias("class"))
     classed = persisted(members.where("n > 0").join(groups, "set", "left").withColumn("class", F.coalesce("class", "set")))
     least = classed.groupBy("class").agg(F.min("key").alias("component"))
