@@ -101,6 +101,21 @@ def test_block_reaches_aliases_but_not_allowed_pages(spark):
     assert {r.page_id: r.host for r in out}[6] == ""
 
 
+def test_links_are_resolved_against_their_page(spark):
+    links = {"//bad.example/x": "http://bad.example/x", "x.html": "http://a.example/d/x.html", "../x?q=1": "http://a.example/x?q=1",
+             "./e/../x": "http://a.example/d/x", "/x": "http://a.example/x", "https://b.example/": "https://b.example/", "mailto:someone": None, "?p=2": "http://a.example/d/y?p=2"}
+    rows = spark.createDataFrame([(k,) for k in links], "link string")
+    got = rows.select("link", urls.link_target(functions.col("link"), functions.lit("a.example"), functions.lit("/d/y")).alias("to")).collect()
+    assert {r.link: r.to for r in got} == links
+
+
+def test_block_reaches_relative_aliases_and_keeps_extra_columns(spark):
+    rows = [(1, "http://bad.example/d/x", "", 5), (2, "http://bad.example/d/y", '<link rel="canonical" href="x">', 6),
+            (3, "http://copy.example/", '<link rel="canonical" href="//bad.example/d/x">', 7)]
+    out = urls.filter_urls(spark.createDataFrame(rows, "page_id long, url string, html string, page long"), [("block", "bad.example/d/x")]).collect()
+    assert {(r.page_id, r.verdict, r.page) for r in out} == {(1, "block", 5), (2, "block", 6), (3, "block", 7)}
+
+
 def test_license_notice_found_in_any_place(spark, docs):
     notice = "Licensed under the Apache License, Version 2.0."
     rows = docs.select("doc_id", "text").union(spark.createDataFrame([(60, "x y z " * 400 + notice + " a b c" * 300)], "doc_id long, text string"))
@@ -132,6 +147,15 @@ def test_grammar_marks_negated_quoted_and_aimed_insults():
     assert toxicity.GRAMMAR.rewrite("NxI") == "Nxn"
     assert toxicity.GRAMMAR.rewrite("RxxI") == "Rxxq"
     assert toxicity.GRAMMAR.rewrite("TxITH") == "TxATK"
+    assert toxicity.rewrite_clause("xxHT") == "xxKT"
+    assert toxicity.rewrite_clause("NHT") == "NnT"
+
+
+def test_threat_counts_before_and_after_its_target():
+    model = toxicity.ToxicityModel(np.array([1], np.uint64), np.ones(1), np.zeros(6))
+    aimed = toxicity.OUTCOMES.index("K")
+    seen = model.features(pa.array(["I will kill you", "you will kill", "to kill time. you", "kill"]))[:, aimed]
+    assert (seen > 0).tolist() == [True, True, False, False]
 
 
 def test_toxicity_on_held_out_texts(spark):
@@ -180,6 +204,23 @@ def test_nearest_neighbours_equal_brute_force(spark):
         assert [r.vec_id for r in sorted((r for r in got if r.query_id == q), key=lambda r: r.rank)] == want
 
 
+def test_repeated_ids_leave_room_for_other_neighbours(spark):
+    x = np.random.default_rng(5).standard_normal((200, 16))
+    rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(1, (x[0] + 0.01).tolist())] * 12
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1)
+    got = neighbors.nearest_neighbors(table, table.where("vec_id = 0"), k=5).orderBy("rank").collect()
+    far = np.sqrt(((x - x[0]) ** 2).sum(axis=1))
+    assert [r.vec_id for r in got] == [1, *[int(i) for i in np.argsort(far) if i > 1][:4]]
+
+
+def test_sampled_segmentations_decode_to_their_text(spark):
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    table = spark.createDataFrame([(1, "some words\n \u00e9\u4e2d  twice", 3), (2, "", 4), (3, None, 5)], "doc_id long, text string, seed long")
+    sampled = pieces.sample_segmentations(table, model)
+    decoded = pieces.decode_pieces(sampled, model, functions.col("segmentations")[0]["ids"], "again").collect()
+    assert [(r.again, r.seed) for r in decoded] == [(r.text, r.seed) for r in table.collect()]
+
+
 def test_segmentations_are_distinct_and_spell_the_text(spark, docs):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     vocabulary = pieces.Vocabulary.load(model)

@@ -77,10 +77,14 @@ def _search(center: np.ndarray, rotation: np.ndarray, k: int):
                 error = BOUND * np.sqrt(np.maximum(1 - fit ** 2, 0)) / fit / np.sqrt(max(dim - 1, 1))
                 base, scale = q_norm[:, None] ** 2 + norm ** 2, 2 * q_norm[:, None] * norm
                 least, greatest = base - scale * (product + error), base - scale * (product - error)
+                # An id that is repeated counts once among the k nearest.
+                order = np.argsort(ids, kind="stable")
+                names, heads = np.unique(ids[order], return_index=True)
+                most = np.minimum.reduceat(greatest[:, order], heads, axis=1)
                 out = []
                 for i, query in enumerate(query_ids):
                     others = ids != query
-                    high = greatest[i][others]
+                    high = most[i][names != query]
                     limit = np.partition(high, k - 1)[k - 1] if len(high) > k else np.inf
                     near = np.flatnonzero(others & (least[i] <= limit + 1e-9))
                     exact = np.sqrt(((x[near] - queries[i]) ** 2).sum(axis=1))

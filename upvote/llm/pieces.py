@@ -18,13 +18,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from upvote.llm import hashing
-from upvote.llm.rows import row_key
+from upvote.llm.rows import free_name, row_key
 
 SEGMENTATIONS = 2
 UNKNOWN = -20.0
@@ -91,8 +92,8 @@ class Vocabulary:
         return cls(ids, byte_ids)
 
     def decode(self, ids: list[int]) -> str:
-        """The text that the pieces spell."""
-        return b"".join(self.spelled[i] for i in ids).decode()[1:]
+        """The text that the pieces spell; control pieces and unknown ids spell nothing."""
+        return b"".join(self.spelled.get(i, b"") for i in ids).decode(errors="replace")[1:]
 
 
 @dataclass
@@ -299,14 +300,29 @@ def sample_segmentations(docs: DataFrame, model_file: str, k: int = SEGMENTATION
     vocabulary = Vocabulary.load(model_file)
     docs = docs.drop(out_col)
     schema = docs.select("*", F.lit(None).cast(_RESULT).alias(out_col)).schema
+    key = free_name(docs, "seed")
 
     def add(batches):
         for batch in batches:
             for part in hashing.slices(batch, text_col):
                 texts = part.column(text_col)
-                paths = Lattices(vocabulary, texts.fill_null(""), part.column("_seed").to_numpy(), seed).sample(k)
-                columns = part.drop_columns(["_seed"])
+                paths = Lattices(vocabulary, texts.fill_null(""), part.column(key).to_numpy(), seed).sample(k)
+                columns = part.drop_columns([key])
                 yield pa.RecordBatch.from_arrays([*columns.columns, pc.if_else(texts.is_null(), None, paths)],
                                                  names=[*columns.schema.names, out_col])
 
-    return docs.withColumn("_seed", row_key(id_col, text_col)).mapInArrow(add, schema)
+    return docs.withColumn(key, row_key(id_col, text_col)).mapInArrow(add, schema)
+
+
+def decode_pieces(df: DataFrame, model_file: str, ids: str | Column, out_col: str = "text") -> DataFrame:
+    """Add the text that each row's piece ids spell; null ids give null.
+
+    An existing column of the added name is replaced.
+    """
+    vocabulary = Vocabulary.load(model_file)
+
+    @F.pandas_udf("string")
+    def decoded(rows: pd.Series) -> pd.Series:
+        return rows.map(lambda row: None if row is None else vocabulary.decode(row.tolist()))
+
+    return df.withColumn(out_col, decoded(ids))

@@ -18,6 +18,14 @@ def row_key(id_col: str, text_col: str) -> Column:
     return F.coalesce(F.col(id_col).cast("long"), F.xxhash64(text_col))
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, behind as many underscores as tell it from the table's columns."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
+
+
 def spread(hashed: Column) -> Column:
     """Number from 0 to below 1 for a hash, in steps fine enough to pick a small sample of any table."""
     return (F.pmod(hashed, F.lit(1_000_000)) + F.pmod(F.xxhash64(hashed), F.lit(1_000_000)) / 1e6) / 1e6

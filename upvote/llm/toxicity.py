@@ -3,8 +3,9 @@
 Words get a symbol each: insult, threat, target (second person), negation,
 reported speech, end of a clause, or anything else.  Three small transducers,
 composed into one machine, rewrite the symbols of a clause: an insult after a
-negation is weakened, one after a verb of saying is marked as quoted, one near
-a second person as aimed.  A text's score is a logistic function of the weights
+negation is weakened, one after a verb of saying is marked as quoted, one after
+a second person as aimed.  A fourth reads the clause backwards and marks threats
+whose target follows.  A text's score is a logistic function of the weights
 that its rewritten clauses collect.
 
 Insults are learned: words and word beginnings whose presence in labelled
@@ -95,9 +96,15 @@ GRAMMAR = Composed(
     within("R", 12, {"I": "q", "H": "q"}),
     within("T", 4, {"I": "A", "H": "K"}),
 )
+OBJECTS = within("T", 4, {"H": "K"})
 OUTCOMES = "IAKnq"
 
 
+def rewrite_clause(symbols: str) -> str:
+    """The clause as the grammar rewrites it, forwards and then backwards."""
+    return OBJECTS.rewrite(GRAMMAR.rewrite(symbols)[::-1])[::-1]
+
+
 @dataclass
 class ToxicityModel:
     """Insult terms with their weights, and the logistic weights of each clause outcome."""
@@ -136,13 +143,13 @@ class ToxicityModel:
         for i, h in enumerate(first):
             group = hits[h:first[i + 1] if i + 1 < len(first) else len(hits)]
             lo = max(words[row[h]], np.searchsorted(ended, ended[group[0]]), group[0] - 12)
-            hi = group[-1] + 1
+            hi = min(words[row[h] + 1], np.searchsorted(ended, ended[group[0]], side="right"), group[-1] + 5)
             keys = _whole_words(raw, starts[lo:hi], ends[lo:hi])
             symbols = np.full(hi - lo, "x")
             for s, known in self.classes.items():
                 symbols[_member(keys, known)] = s
             symbols[strength[lo:hi] > 0] = "I"
-            written = GRAMMAR.rewrite("".join(symbols))
+            written = rewrite_clause("".join(symbols))
             for j in group:
                 if (k := OUTCOMES.find(written[j - lo])) >= 0:
                     out[row[h], k] += max(strength[j], 1.0)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from upvote.llm.components import connected_components
+from upvote.llm.rows import free_name
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -49,6 +50,18 @@ def same_page(url: Column) -> Column:
     return F.when(host != "", F.concat(host, path, F.when(query != "", F.concat(F.lit("?"), query)).otherwise("")))
 
 
+def link_target(to: Column, host: Column, path: Column) -> Column:
+    """Full address of a link on the page at ``host`` and ``path``; null for a link to no page, such as ``mailto:``."""
+    name = F.regexp_extract(to, r"^[^?#]*", 0)
+    folder = F.regexp_replace(path, r"[^/]*$", "")
+    full = F.when(name.startswith("/"), name).when(name == "", path).otherwise(F.concat(F.when(folder == "", "/").otherwise(folder), name))
+    parts = F.aggregate(F.split(F.regexp_replace(full, "^/", ""), "/"), F.array().cast("array<string>"), lambda kept, part: (
+        F.when(part == "..", F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(0)))).when(part == ".", kept).otherwise(F.concat(kept, F.array(part)))))
+    here = F.concat(F.lit("http://"), host, F.lit("/"), F.array_join(parts, "/"), F.regexp_extract(to, r"[?#].*", 0))
+    return (F.when(to.startswith("//"), F.concat(F.lit("http:"), to)).when(to.rlike(r"(?i)^[a-z][a-z0-9+.-]*://"), to)
+            .when(~to.rlike(r"(?i)^[a-z][a-z0-9+.-]*:"), here))
+
+
 def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -> Column:
     """The longest rule that fits, as a struct of ``rule`` and ``verdict``, or null.
 
@@ -79,20 +92,23 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], url_col: str
     added = ("host", "path", "rule", "verdict", "alias_blocked")
     own = matching_rule(url_host(url), url_path(url), rules)
     seen = pages.select(F.xxhash64(same_page(url)).alias("page"), own["verdict"].alias("verdict"),
-                        same_page(url).isNotNull().alias("known"), url_host(url).alias("host"), F.col(html_col).alias("html"))
+                        same_page(url).isNotNull().alias("known"), url_host(url).alias("host"), url_path(url).alias("path"), F.col(html_col).alias("html"))
     tag = F.concat(F.regexp_extract("html", _CANONICAL, 0), F.lit(" "), F.regexp_extract("html", _REFRESH, 0))
     links = (seen.where(F.col("known") & F.col("html").rlike(r"(?i)canonical|http-equiv=.?refresh"))
-             .select("page", "host", F.explode(F.regexp_extract_all(tag, F.lit(r"""(?i)(?:href=|url=)["']?([^"'>\s]+)"""), 1)).alias("to"))
-             .withColumn("to", F.when(F.col("to").startswith("/"), F.concat(F.lit("http://"), "host", "to")).otherwise(F.col("to"))))
+             .select("page", "host", "path", F.explode(F.regexp_extract_all(tag, F.lit(r"""(?i)(?:href=|url=)["']?([^"'>\s]+)"""), 1)).alias("to"))
+             .withColumn("to", link_target(F.col("to"), F.col("host"), F.col("path"))))
     edges = links.select("page", F.xxhash64(same_page(F.col("to"))).alias("to"), same_page(F.col("to")).isNotNull().alias("ok")).where("ok")
     groups = connected_components(edges, "page", "to")
     blocked = (seen.where((F.col("verdict") == BLOCK) & F.col("known")).select("page").distinct()
                .join(groups, F.col("page") == F.col("node"), "left")
                .select(F.coalesce("component", "page").alias("component")).distinct())
     reached = (blocked.join(groups, "component", "left").select(F.coalesce("node", "component").alias("blocked_page")).distinct())
-    marked = (pages.drop(*added).withColumns({"_page": F.when(same_page(url).isNotNull(), F.xxhash64(same_page(url)))})
-              .join(reached, F.col("_page") == F.col("blocked_page"), "left"))
+    pages = pages.drop(*added)
+    page, reached_page = free_name(pages, "page"), free_name(pages, "blocked_page")
+    reached = reached.withColumnRenamed("blocked_page", reached_page)
+    marked = (pages.withColumns({page: F.when(same_page(url).isNotNull(), F.xxhash64(same_page(url)))})
+              .join(reached, F.col(page) == F.col(reached_page), "left"))
     return (marked.withColumns({"host": url_host(url), "path": url_path(url), "rule": own["rule"],
-                                "alias_blocked": F.col("blocked_page").isNotNull()})
+                                "alias_blocked": F.col(reached_page).isNotNull()})
             .withColumn("verdict", F.coalesce(own["verdict"], F.when(F.col("alias_blocked"), BLOCK).otherwise(ALLOW)))
-            .drop("_page", "blocked_page"))
+            .drop(page, reached_page))
