@@ -91,6 +91,19 @@ def test_hard_negatives_equal_brute_force(spark, monkeypatch):
     assert hard_negatives.mine_hard_negatives(df.limit(0), F.col("vec_id") % 50 == 0).count() == 0
 
 
+def test_what_the_tree_fetches_does_not_grow_with_the_partitions(spark, monkeypatch):
+    monkeypatch.setattr(hard_negatives, "SAMPLE_ROWS", 200)
+    rows = (spark.range(0, 8000, 1, 32).select("id", (F.col("id") % 3).alias("label"), F.transform(F.sequence(F.lit(1), F.lit(64)), lambda i: F.rand(1) + i * 0).alias("v"))
+            .checkpoint())
+    conf = spark.sparkContext._jsc.sc().conf()
+    conf.set("spark.driver.maxResultSize", "1m")
+    try:
+        tree = hard_negatives.HyperplaneTree(rows, 64)
+    finally:
+        conf.remove("spark.driver.maxResultSize")
+    assert tree.blocks.agg(F.sum(F.octet_length("ids"))).first()[0] == 8 * 8000
+
+
 def test_the_tree_skips_leaves(spark, monkeypatch):
     rng = np.random.default_rng(4)
     sample = np.concatenate([rng.normal(c, 0.1, (200, 4)) for c in (0, 50, 100)])
