@@ -127,6 +127,23 @@ def test_topic_model_separates_planted_topics(spark):
     assert lone.sum() == 0.0
 
 
+class StoredRowsOnly(LinearRegression):
+    """Least squares that refuse rows which every pass would have to work out again."""
+
+    def _fit(self, dataset):
+        assert dataset.storageLevel.useMemory
+        return super()._fit(dataset)
+
+
+def test_the_regressor_of_topics_reads_stored_mixtures(spark):
+    rows = model_jobs.TopicRows(spark, tables_dir("sf0.001"))
+    steps = rows.fit(model=StoredRowsOnly())
+    plain = md.topic_estimator(LinearRegression()).fit(rows.train)
+    want = {r["review_id"]: r["prediction"] for r in plain.transform(rows.test).collect()}
+    got = {r["review_id"]: r["prediction"] for r in steps.transform(rows.test).collect()}
+    assert got == pytest.approx(want)
+
+
 def test_fold_vocabularies_equal_a_count_of_the_other_folds(spark):
     rng = random.Random(3)
     rows = [(f"r{i}", [rng.choice("abcdefghijklmnop") * rng.randint(1, 3) for _ in range(rng.randint(0, 9))], float(i % 7)) for i in range(200)]
