@@ -19,7 +19,7 @@ from upvote.operators import models as md
 from upvote.operators import topics as tp
 from upvote.operators.features import with_sentiment_features
 from upvote.operators.topics import topic_terms
-from upvote.plans import model_jobs
+from upvote.plans import model_jobs, topic_jobs
 
 
 def _split(df):
@@ -144,6 +144,16 @@ def test_the_regressor_of_topics_reads_stored_mixtures(spark):
     assert got == pytest.approx(want)
 
 
+def test_topics_are_fitted_on_evenly_dealt_rows(spark):
+    # The reviews come in one file, all in one part of it.
+    fitted = topic_jobs._FittedTopics(spark, tables_dir("sf0.001"))
+    parts = [r["count"] for r in fitted.weighted.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(parts) > 1 and max(parts) < 2 * sum(parts) / len(parts)
+    quality = {r["split"]: r for r in topic_jobs.topic_fit_quality(spark, tables_dir("sf0.001")).collect()}
+    shared_fit = topic_jobs.shared(spark, tables_dir("sf0.001"), "topics", None)
+    assert quality["test"]["log_perplexity"] == pytest.approx(shared_fit.lda.logPerplexity(shared_fit.weighted.where("NOT train")))
+
+
 def test_fold_vocabularies_equal_a_count_of_the_other_folds(spark):
     rng = random.Random(3)
     rows = [(f"r{i}", [rng.choice("abcdefghijklmnop") * rng.randint(1, 3) for _ in range(rng.randint(0, 9))], float(i % 7)) for i in range(200)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,7 +78,11 @@ class _FittedTopics:
     def __init__(self, spark: SparkSession, root: str, seed: int = LDA_SEED):
         terms = shared(spark, root, "terms", lambda: _FittedTerms(spark, root))
         self.vocab = terms.vocab
-        self.rows = self.weighted = terms.weighted.select("review_id", "train", "tfidf").persist(StorageLevel.MEMORY_AND_DISK)
+        # Dealt out anew, as a table's files may hold most rows in a few parts; sorted, so that the fit is the same each time.
+        order = F.xxhash64("review_id", "terms")
+        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        dealt = terms.weighted.select("review_id", "train", "tfidf", order.alias("_order")).repartition(parts, "_order")
+        self.rows = self.weighted = dealt.sortWithinPartitions("_order").drop("_order").persist(StorageLevel.MEMORY_AND_DISK)
         self.lda = tp.lda_estimator("tfidf", seed=seed).fit(self.weighted.filter("train"))
 
 
@@ -101,7 +106,10 @@ def topic_fit_quality(spark: SparkSession, root: str) -> DataFrame:
         part = fitted.weighted.filter(F.col("train") == flag)
         n = part.count()
         ll = fitted.lda.logLikelihood(part) if n else None
-        lp = fitted.lda.logPerplexity(part) if n else None
+        # As logPerplexity gives it, which would infer every mixture again for the same likelihood.
+        weights = F.aggregate(F.unwrap_udt("tfidf")["values"], F.lit(0.0), lambda total, w: total + w)
+        total = part.agg(F.sum(weights)).first()[0]
+        lp = float(np.divide(-ll, total)) if n else None
         rows.append((side, n, ll, lp))
     return spark.createDataFrame(
         rows, "split string, reviews bigint, log_likelihood double, log_perplexity double")
