@@ -95,7 +95,7 @@ def topic_mixtures(spark: SparkSession, root: str) -> DataFrame:
 def topic_top_terms(spark: SparkSession, root: str) -> DataFrame:
     """``topic, place, term, weight``: ten leading terms of each fitted topic."""
     fitted = shared(spark, root, "topics", lambda: _FittedTopics(spark, root))
-    return tp.top_terms(fitted.lda, fitted.vocab, 10)
+    return tp.top_terms(spark, fitted.lda, fitted.vocab, 10)
 
 
 def topic_fit_quality(spark: SparkSession, root: str) -> DataFrame:
