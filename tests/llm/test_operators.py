@@ -60,6 +60,22 @@ def test_linked_groups_equal_brute_force(docs):
     assert set_join.link_documents(docs.limit(0)).count() == 0
 
 
+def test_sets_that_can_link_with_none_are_compared_with_pivots_only(spark, monkeypatch):
+    own = [{1, 2, *range(100 * i, 100 * i + 8)} for i in range(1, 61)] + [{1, 2, *range(7000, 7008), i} for i in (7100, 7200)]
+    lists = spark.createDataFrame([(1, i, len(s), 0) for i, s in enumerate(own)], "shingle long, set long, n int, place int")
+    marks = spark.createDataFrame([(i, bytearray(np.array(sorted(s), np.uint32).tobytes())) for i, s in enumerate(own)], "set long, marks binary")
+    compared, compare = [], set_join._compare
+
+    def counted(*args):
+        compared.append(compare(*args))
+        return compared[-1]
+
+    monkeypatch.setattr(set_join, "_compare", counted)
+    groups = {r.node: r.component for r in set_join.link_sets(lists, lambda wanted: marks).collect()}
+    assert groups[60] == groups[61] == 60 and len(groups) == 2
+    assert sum(c.count() for c in compared) <= (set_join.PIVOTS + 1) * len(own)
+
+
 def test_repeated_paragraphs_go_and_first_stays(spark):
     rng = random.Random(5)
     passage, own = " ".join(words(rng, 60)), [" ".join(words(rng, 40)) for _ in range(3)]
