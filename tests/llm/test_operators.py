@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -76,6 +78,17 @@ def test_sets_that_can_link_with_none_are_compared_with_pivots_only(spark, monke
     assert sum(c.count() for c in compared) <= (set_join.PIVOTS + 1) * len(own)
 
 
+def test_marks_of_earlier_calls_do_not_stay_on_disk(spark):
+    texts = spark.createDataFrame([(1, "a b c d e f"), (2, "g h i j k l")], "key long, text string")
+    sets = texts.mapInArrow(set_join._fingerprints, "set long, marks binary").select("set").collect()
+    members = spark.createDataFrame([(i, s.set) for i, s in enumerate(sets, 1)], "key long, set long")
+    marks = set_join.marks_of_texts(texts, members)
+    first = marks(members.where("key = 1").select("set")).inputFiles()
+    second = marks(members.where("key = 2").select("set"))
+    assert first and not any(Path(urlparse(f).path).exists() for f in first)
+    assert [r.set for r in second.collect()] == [sets[1].set]
+
+
 def test_repeated_paragraphs_go_and_first_stays(spark):
     rng = random.Random(5)
     passage, own = " ".join(words(rng, 60)), [" ".join(words(rng, 40)) for _ in range(3)]
